@@ -100,6 +100,17 @@ def _with_ids(df: DataFrame, id_col: str, order_cols) -> DataFrame:
     return en.continue_ids(df, empty, id_col, order_cols)
 
 
+def _staged_events(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse and validate the lines once, written to the run folder and read back.
+
+    Every entity table is built from this typed copy, so the JSON is decoded
+    a single time, and a lost executor re-reads Parquet instead of replaying
+    the parse.
+    """
+    path = write_table(ev.events_from_lines(lines), out_dir, "valid_events")
+    return lines.sparkSession.read.parquet(path)
+
+
 def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame | None,
              out_dir: str) -> dict:
     """Build and write all four entity tables from log lines; return their paths.
@@ -108,7 +119,7 @@ def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame |
     skipped. Logins and commands are deduplicated and numbered in time
     order. The same lines always give the same tables.
     """
-    valid = ev.events_from_lines(lines)
+    valid = _staged_events(lines, out_dir)
     paths = {}
     paths["ingest_counts"] = write_table(ev.ingest_counts(lines), out_dir, "ingest_counts")
     paths["attackers"] = write_table(en.build_attackers(valid, country_ranges), out_dir, "attackers")
@@ -141,7 +152,7 @@ def merge_logs(spark: SparkSession, lines: DataFrame, stored: dict, out_dir: str
     commands are appended, numbered after the stored maximum ids. Merging
     the same lines again changes nothing.
     """
-    valid = ev.events_from_lines(lines)
+    valid = _staged_events(lines, out_dir)
     paths = {}
     paths["attackers"] = write_table(
         en.upsert_attackers(stored["attackers"], valid), out_dir, "attackers")
