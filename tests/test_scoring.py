@@ -117,6 +117,23 @@ def test_silhouette_matches_brute_force(spark):
     assert (got.n_points, got.n_clusters) == (90, 4)
 
 
+def test_several_labellings_in_one_pass_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(70, 6))
+    first = rng.integers(0, 3, 70)
+    second = rng.integers(0, 5, 70)
+    single = np.zeros(70, dtype=int)  # one cluster: no silhouette
+    rows = [(f"p{i}", int(first[i]), int(second[i]), int(single[i]), *map(float, x[i]))
+            for i in range(70)]
+    schema = ("src_ip string, a int, b int, c int, "
+              + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    df = spark.createDataFrame(rows, schema)
+    got = cl.silhouettes(df, ["a", "b", "c"], block_size=8)
+    assert got[0] == pytest.approx(brute_silhouette(x, first))
+    assert got[1] == pytest.approx(brute_silhouette(x, second))
+    assert got[2] is None
+
+
 def test_saved_model_predicts_the_same(spark, scratch):
     pts = planted(spark).drop("truth")
     stats = ft.scaler_stats(pts)
