@@ -1,6 +1,8 @@
 """The streaming ingest equals the batch builders for any batch split and restart."""
 
+import datetime as dt
 import os
+import time
 
 from tests.edge_log import EDGE_LINES
 from threatlake.operators import entities as en
@@ -66,3 +68,22 @@ def test_rerun_of_a_batch_is_idempotent(spark, scratch):
     assert rows(st.current_logins(spark, store.root)) == once
     assert rows(st.current_sessions(spark, store.root)) == rows(batch_result(
         spark, [("trap-01/cowrie.json", 1, EDGE_LINES)])[1])
+
+
+def test_since_skips_files_written_before_it(spark, scratch):
+    src, state, ckpt = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ckpt"
+    os.makedirs(src)
+    write_part(spark, src, "old", "trap-01/cowrie.json.1", EDGE_LINES[:7])
+    write_part(spark, src, "new", "trap-01/cowrie.json", EDGE_LINES[7:])
+    # Age every file of the older part by a day; the cut is an hour ago.
+    day_ago = time.time() - 86400
+    for root, _, files in os.walk(os.path.join(src, "old")):
+        for f in files:
+            os.utime(os.path.join(root, f), (day_ago, day_ago))
+    cut = dt.datetime.fromtimestamp(time.time() - 3600, dt.timezone.utc)
+    st.run_until_caught_up(spark, src, state, ckpt, since=cut.strftime("%Y-%m-%d %H:%M:%S"))
+    _, sessions, _ = batch_result(spark, [("trap-01/cowrie.json", 1, EDGE_LINES[7:])])
+    _, everything, _ = batch_result(spark, [("trap-01/cowrie.json.1", 1, EDGE_LINES[:7]),
+                                            ("trap-01/cowrie.json", 1, EDGE_LINES[7:])])
+    assert rows(sessions) != rows(everything)
+    assert rows(st.current_sessions(spark, state)) == rows(sessions)

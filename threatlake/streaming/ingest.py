@@ -37,23 +37,30 @@ LOGIN_KEYS = ["session_id", "timestamp", "username", "password", "is_success"]
 
 
 def stream_lines(spark: SparkSession, source_dir: str, fmt: str = "lines",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, since=None) -> DataFrame:
     """A streaming frame of log lines from finished files in ``source_dir``.
 
     ``fmt="lines"`` reads Parquet files of (file_name, line_no, line);
     ``fmt="text"`` reads raw rotated log files, whose line numbers are
     assigned per batch (a file is always read whole by one batch).
+    By default every file is read, history included; with ``since`` (a
+    timestamp or its text) only files modified at or after it are.
     """
     ensure_utc(spark)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "lines":
-        return reader.schema(LINES).option("recursiveFileLookup", "true").parquet(source_dir)
-    if fmt == "text":
-        return reader.option("recursiveFileLookup", "true").text(source_dir).select(
+        df = reader.schema(LINES).option("recursiveFileLookup", "true").parquet(source_dir)
+        df = df.select(*LINES.fieldNames(), "_metadata")
+    elif fmt == "text":
+        df = reader.option("recursiveFileLookup", "true").text(source_dir).select(
             "value", "_metadata")
-    raise ValueError("fmt must be 'lines' or 'text'")
+    else:
+        raise ValueError("fmt must be 'lines' or 'text'")
+    if since is not None:
+        df = df.filter(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
+    return df.drop("_metadata") if fmt == "lines" else df
 
 
 def _flat_session_state(valid: DataFrame) -> DataFrame:
@@ -123,10 +130,10 @@ def start_ingest(lines: DataFrame, state_dir: str, checkpoint_dir: str, fmt: str
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                         fmt: str = "lines", max_files_per_trigger: int | None = None,
-                        timeout_s: int = 3600) -> None:
+                        timeout_s: int = 3600, since=None) -> None:
     """Process every file present now, then stop (a restart resumes from the checkpoint)."""
-    q = start_ingest(stream_lines(spark, source_dir, fmt, max_files_per_trigger), state_dir,
-                     checkpoint_dir, fmt)
+    q = start_ingest(stream_lines(spark, source_dir, fmt, max_files_per_trigger, since),
+                     state_dir, checkpoint_dir, fmt)
     q.awaitTermination(timeout_s)
     if q.isActive:
         q.stop()
