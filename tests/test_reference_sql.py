@@ -34,4 +34,4 @@ def test_matches_reference_sql(spark, name, scale):
 
 def test_every_reference_sql_has_a_job():
     missing = [n for n in reference_sql() if job(n) is None]
-    assert missing == ["evolve_predictions"]
+    assert missing == []
