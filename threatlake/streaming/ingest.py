@@ -95,8 +95,9 @@ def process_batch(batch: DataFrame, batch_id: int, store: StateStore, fmt: str =
     ensure_utc(spark)
     lines = with_line_numbers(batch) if fmt == "text" else batch
     lines = lines.persist()
+    # Decoded once per batch; a batch is bounded by the trigger's file limit.
+    valid = ev.events_from_lines(lines).persist()
     try:
-        valid = ev.events_from_lines(lines)
         mode = "overwrite"
         ev.ingest_counts(lines).write.mode(mode).parquet(store.batch_path("counts", batch_id))
         _flat_session_state(valid).write.mode(mode).parquet(store.batch_path("sessions", batch_id))
@@ -111,6 +112,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: StateStore, fmt: str =
             "sensor", "is_active", "base_name", "line_no", "input")
         cmds.write.mode(mode).parquet(store.batch_path("commands", batch_id))
     finally:
+        valid.unpersist()
         lines.unpersist()
 
 
