@@ -6,8 +6,9 @@ held behind a watermark, so arbitrarily late lines are never dropped:
 
 * each batch writes its *partial state* under ``batch_id=<id>``: per-session
   first event and last close with their order keys, per-address first and
-  last seen, the batch's login attempts not stored by earlier batches, and
-  command candidates with their order keys;
+  last seen, the batch's login attempts not stored by earlier batches
+  (partitioned by event date, so that check reads only the batch's dates),
+  and command candidates with their order keys;
 * a batch that is re-run after a failure overwrites its own folder, so the
   result is exactly-once although the sink is at-least-once;
 * the current tables are the merge of all partial states, using the same
@@ -102,11 +103,17 @@ def process_batch(batch: DataFrame, batch_id: int, store: StateStore, fmt: str =
         ev.ingest_counts(lines).write.mode(mode).parquet(store.batch_path("counts", batch_id))
         _flat_session_state(valid).write.mode(mode).parquet(store.batch_path("sessions", batch_id))
         en.address_state(valid).write.mode(mode).parquet(store.batch_path("addresses", batch_id))
-        logins = en.dedupe_auth(ev.login_events(valid))
+        logins = en.dedupe_auth(ev.login_events(valid)).withColumn(
+            "event_date", F.to_date("timestamp"))
         earlier = store.read(spark, "logins", before=batch_id)
         if earlier is not None:
+            # A replayed attempt has the same timestamp, so only the dates in this
+            # batch can hold it: the scan of earlier state is pruned to them.
+            dates = [r[0] for r in logins.select("event_date").distinct().collect()]
+            earlier = earlier.filter(F.col("event_date").isin(dates))
             logins = logins.join(earlier.select(*LOGIN_KEYS), LOGIN_KEYS, "left_anti")
-        logins.write.mode(mode).parquet(store.batch_path("logins", batch_id))
+        logins.write.mode(mode).partitionBy("event_date").parquet(
+            store.batch_path("logins", batch_id))
         cmds = ev.with_position(ev.command_events(valid)).select(
             "session_id", "timestamp", en.command_key(F.col("input")).alias("prefix"),
             "sensor", "is_active", "base_name", "line_no", "input")
