@@ -232,6 +232,49 @@ def top_usernames(auth: DataFrame, start, end, n: int = 10) -> DataFrame:
             .orderBy(F.col("attempts").desc(), F.col("username").asc()).limit(n))
 
 
+def top_credentials(auth: DataFrame, sessions: DataFrame, start, end, n: int = 10) -> DataFrame:
+    """Most tried (username, password) pairs in range, with successes and distinct addresses.
+
+    Attempts whose session is not stored still count; they add no address.
+    One left join of the attempts to their session's address, then one
+    aggregation per pair, partially aggregated before the shuffle so that a
+    pair tried by most attackers stays cheap.
+    """
+    rows = auth.filter(in_range(F.col("timestamp"), start, end)).select(
+        "session_id", "username", "password", "is_success").join(
+        sessions.select("session_id", "src_ip"), "session_id", "left")
+    return (rows.groupBy("username", "password").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("is_success")).alias("successes"),
+        F.countDistinct("src_ip").alias("attacker_ips"))
+        .orderBy(F.col("attempts").desc(), F.col("username").asc(), F.col("password").asc())
+        .limit(n))
+
+
+def daily_activity(sessions: DataFrame, auth: DataFrame, commands: DataFrame,
+                   start, end) -> DataFrame:
+    """Per UTC day in range: sessions started, their distinct addresses, logins, commands.
+
+    Each table is reduced to one row per day before the three are joined, so
+    the joins are over days, not events. Days without any activity are left out.
+    """
+    def day(col):
+        return F.to_date(F.col(col)).alias("day")
+
+    opened = sessions.filter(in_range(F.col("start_time"), start, end)).groupBy(
+        day("start_time")).agg(F.count(F.lit(1)).alias("sessions"),
+                               F.countDistinct("src_ip").alias("attacker_ips"))
+    logins = auth.filter(in_range(F.col("timestamp"), start, end)).groupBy(
+        day("timestamp")).agg(F.count(F.lit(1)).alias("login_attempts"),
+                              F.count_if(F.col("is_success")).alias("successful_logins"))
+    typed = commands.filter(in_range(F.col("timestamp"), start, end)).groupBy(
+        day("timestamp")).agg(F.count(F.lit(1)).alias("commands"))
+    joined = opened.join(logins, "day", "full_outer").join(typed, "day", "full_outer")
+    counts = ["sessions", "attacker_ips", "login_attempts", "successful_logins", "commands"]
+    return joined.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                  for c in counts]).orderBy("day")
+
+
 def _session_place(sessions: DataFrame, attackers: DataFrame) -> DataFrame:
     return sessions.select("session_id", "src_ip").join(
         attackers.select("src_ip", "country"), "src_ip")

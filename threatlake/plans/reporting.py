@@ -84,6 +84,18 @@ def top_usernames(spark: SparkSession, root: str, start=START, end=END) -> DataF
     return rp.top_usernames(_t(spark, root, "auth_attempts"), start, end)
 
 
+def top_credentials(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
+    """The ten most tried username/password pairs in the report range."""
+    return rp.top_credentials(_t(spark, root, "auth_attempts"), _t(spark, root, "sessions"),
+                              start, end)
+
+
+def daily_activity(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
+    """Sessions, addresses, logins and commands per UTC day of the report range."""
+    return rp.daily_activity(_t(spark, root, "sessions"), _t(spark, root, "auth_attempts"),
+                             _t(spark, root, "commands"), start, end)
+
+
 def latest_logins(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
     return rp.latest_logins(_t(spark, root, "auth_attempts"), _t(spark, root, "sessions"),
                             _t(spark, root, "attackers"), start, end)
