@@ -168,3 +168,24 @@ def test_read_logs_numbers_lines(spark, scratch):
     assert len(got) == 500
     assert got[("trap-09/cowrie.json.1", 123)] == '{"n":123}'
     assert read_logs(spark, f"{scratch}/nothing/*").count() == 0
+
+
+def test_line_numbers_hold_across_splits_and_join_paths(spark, scratch, monkeypatch):
+    import os
+
+    from threatlake.sources import logs
+
+    for sensor, count in (("trap-01", 3000), ("trap-02", 1700)):
+        os.makedirs(f"{scratch}/{sensor}")
+        with open(f"{scratch}/{sensor}/cowrie.json", "w") as f:
+            f.write("\n".join(f'{{"n":{i}}}' for i in range(1, count + 1)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
+    try:
+        for limit in (logs.MAX_BROADCAST_SPLITS, 0):  # broadcast, then shuffle join
+            monkeypatch.setattr(logs, "MAX_BROADCAST_SPLITS", limit)
+            rows = logs.read_logs(spark, f"{scratch}/*/cowrie.json").collect()
+            assert len(rows) == 4700
+            assert all(r.line == f'{{"n":{r.line_no}}}' for r in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -15,12 +15,32 @@ from pyspark.sql import functions as F
 from threatlake.operators.events import with_position
 from threatlake.operators.ranking import global_rank
 from threatlake.schemas import LINES
+from threatlake.session import ensure_checkpoint_dir
 
 
 def empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LINES)
 
 
+# Broadcast the split offsets only up to this many rows (about 100 bytes
+# each); beyond it the offsets are joined by a shuffle on (file, split).
+MAX_BROADCAST_SPLITS = 500_000
+
+
+def _sized(splits: DataFrame) -> DataFrame:
+    """The split-offset table, materialised once and broadcast if its row count allows.
+
+    One row per file split, so it grows with the bytes read; a reliable
+    checkpoint fixes it (and the line ids it was computed from) before it
+    is counted and used.
+    """
+    if splits.isStreaming:
+        return F.broadcast(splits)
+    ensure_checkpoint_dir(splits.sparkSession)
+    fixed = splits.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= MAX_BROADCAST_SPLITS else fixed
+
+
 def with_line_numbers(raw: DataFrame) -> DataFrame:
     """Number lines within each file from a text scan with file metadata.
 
@@ -40,7 +60,7 @@ def with_line_numbers(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = tagged.join(F.broadcast(splits), ["_path", "_block"])
+    numbered = tagged.join(_sized(splits), ["_path", "_block"])
     return numbered.select(
         F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
         (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint").alias("line_no"),
