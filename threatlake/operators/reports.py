@@ -319,7 +319,7 @@ def dashboard_kpis(attackers: DataFrame, sessions: DataFrame, commands: DataFram
         .agg(F.avg(F.col("risk_score").cast("double")).alias("v")).withColumn("k", F.lit("top")),
         attackers.filter(F.col("cluster_group").isNotNull()).agg(
             F.countDistinct("cluster_group").cast("double").alias("v")).withColumn("k", F.lit("clusters")),
-        latest_run(predictions).agg(
+        latest_run(predictions).filter(F.col("hour_target").isNotNull()).agg(
             F.min(F.struct("hour_target", "prediction_id", "predicted_volume")).alias("s")
         ).select(F.col("s.predicted_volume").cast("double").alias("v")).withColumn("k", F.lit("next")),
     ]
