@@ -100,6 +100,15 @@ def _with_ids(df: DataFrame, id_col: str, order_cols) -> DataFrame:
     return en.continue_ids(df, empty, id_col, order_cols)
 
 
+def _time_clustered(sessions: DataFrame) -> DataFrame:
+    """Sessions sorted by start inside each output file (a local sort, no shuffle).
+
+    Parquet row groups then cover narrow time ranges, so the time-range
+    filters of the reports skip most of them.
+    """
+    return sessions.sortWithinPartitions("start_time", "session_id")
+
+
 def _staged_events(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse and validate the lines once, written to the run folder and read back.
 
@@ -123,7 +132,7 @@ def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame |
     paths = {}
     paths["ingest_counts"] = write_table(ev.ingest_counts(lines), out_dir, "ingest_counts")
     paths["attackers"] = write_table(en.build_attackers(valid, country_ranges), out_dir, "attackers")
-    paths["sessions"] = write_table(en.build_sessions(valid), out_dir, "sessions")
+    paths["sessions"] = write_table(_time_clustered(en.build_sessions(valid)), out_dir, "sessions")
     logins = en.dedupe_auth(ev.login_events(valid))
     logins = _with_ids(logins, "attempt_id",
                        ["timestamp", "session_id", "username", "password", "is_success"])
@@ -157,7 +166,7 @@ def merge_logs(spark: SparkSession, lines: DataFrame, stored: dict, out_dir: str
     paths["attackers"] = write_table(
         en.upsert_attackers(stored["attackers"], valid), out_dir, "attackers")
     paths["sessions"] = write_table(
-        en.merge_sessions(stored["sessions"], valid), out_dir, "sessions")
+        _time_clustered(en.merge_sessions(stored["sessions"], valid)), out_dir, "sessions")
     auth = stored["auth_attempts"]
     new_logins = en.continue_ids(
         en.unseen_logins(auth, ev.login_events(valid)), auth, "attempt_id",
