@@ -131,3 +131,24 @@ def test_keyed_series_equal_single_series(spark):
         a = sorted(tuple(r)[1:] for r in keyed.filter(f"country = '{c}'").collect())
         b = sorted(tuple(r) for r in single.collect())
         assert a == b
+
+
+def test_per_country_forecast_equals_each_country_alone(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    # Made-up login times: a long history for one country, a short one for another.
+    # Series are zero-filled up to the current hour, so the short one starts late.
+    for country, first in (("Alpha", 0), ("Beta", 105)):
+        for h in range(first, 120):
+            for _ in range(int(rng.integers(0, 6))):
+                rows.append((country, START + dt.timedelta(hours=h, minutes=int(rng.integers(0, 60)))))
+    auth = spark.createDataFrame(rows, "country string, timestamp timestamp")
+    as_of = (START + dt.timedelta(hours=119, minutes=30)).strftime("%Y-%m-%d %H:%M:%S")
+    together = fc.forecast(auth, as_of, 24, keys=["country"], model="ar").collect()
+    for country in ("Alpha", "Beta"):
+        alone = fc.forecast(auth.filter(auth.country == country).drop("country"), as_of, 24,
+                            model="ar").collect()
+        got = sorted(tuple(r)[1:] for r in together if r.country == country)
+        assert got == sorted(tuple(r) for r in alone)
+    models = {r.country: r.model_name for r in together}
+    assert models["Alpha"] != models["Beta"]

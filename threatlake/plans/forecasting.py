@@ -82,6 +82,20 @@ def country_baseline_forecast(spark: SparkSession, root: str, as_of=AS_OF,
     return fc.baseline_forecast(sr.hourly_volume(logins, ["country"]), as_of, hours, ["country"])
 
 
+def country_forecast(spark: SparkSession, root: str, as_of=AS_OF, hours: int = H,
+                     model="ar") -> DataFrame:
+    """The forecasting job's model choice for every attacking country in one job.
+
+    Countries with enough filled hours get the sequence model (one fit per
+    country on the executors), the rest the weighted baseline; ``note`` says
+    which was used and why.
+    """
+    logins = login_countries(_auth(spark, root), read_table(spark, root, "sessions"),
+                             read_table(spark, root, "attackers"))
+    return fc.forecast(logins, as_of, hours, keys=["country"], model=model,
+                       length=settings.SEQUENCE_LENGTH, min_points=settings.MIN_SEQUENCE_POINTS)
+
+
 def sequence_forecast(spark: SparkSession, root: str, as_of=AS_OF, hours: int = H,
                       model="ar") -> DataFrame:
     """Recursive next-hour model over the scaled series (least-squares stand-in by default)."""
