@@ -114,12 +114,12 @@ def upsert_geolocation(stored: DataFrame, normalized: DataFrame, as_of) -> DataF
 
     new = normalized.select("src_ip", *[F.col(a).alias("_n_" + a) for a in GEO_ATTRIBUTES],
                             F.lit(True).alias("_has_lookup"))
-    joined = stored.join(new, "src_ip", "full_outer")
+    joined = stored.withColumn("_stored", F.lit(True)).join(new, "src_ip", "full_outer")
     has_lookup = F.coalesce(F.col("_has_lookup"), F.lit(False))
     same = F.lit(True)
     for a in GEO_ATTRIBUTES:
         same = same & F.col(a).eqNullSafe(F.col("_n_" + a))
-    is_new = F.col("updated_at").isNull()
+    is_new = F.col("_stored").isNull()
     changed = is_new | ~same
     out = [F.when(has_lookup, F.col("_n_" + a)).otherwise(F.col(a)).alias(a) for a in GEO_ATTRIBUTES]
     updated = F.when(has_lookup & changed, ts_literal(as_of)).otherwise(F.col("updated_at"))
