@@ -2,11 +2,15 @@
 
 import ipaddress
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.conftest import data_dir
 from threatlake.functions import ipaddr
 from threatlake.operators import geo
+from threatlake.plans import geolocation
+from threatlake.sources.tables import read_table
 
 PUBLIC = ["8.8.8.8", "100.64.0.1", "192.0.0.9", "172.32.0.1", "2606:4700::1111", "fec0::1"]
 NOT_PUBLIC = ["10.0.0.1", "172.31.255.255", "224.0.0.1", "198.51.100.7", "::1", "fe80::1",
@@ -82,3 +86,58 @@ def test_country_lookup_is_an_equi_join(spark):
     ips = spark.createDataFrame([("41.1.1.1",)], "src_ip string")
     plan = geo.lookup_country(ips, ranges)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def python_country(text, networks):
+    """Longest containing network's country (larger name on equal length), else 'Unknown'."""
+    try:
+        a = ipaddress.ip_address(text)
+    except ValueError:
+        return geo.UNKNOWN
+    best = max(((n.prefixlen, c) for n, c in networks if n.version == a.version and a in n),
+               default=None)
+    return best[1] if best else geo.UNKNOWN
+
+
+def _networks(spark, folder):
+    out = []
+    for r in read_table(spark, folder, "country_ranges").collect():
+        try:
+            out.append((ipaddress.ip_network(r.network, strict=False), r.country))
+        except (ValueError, TypeError):
+            continue
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stored_addresses_match_python(spark, scale):
+    folder = data_dir(scale)
+    rows = geolocation.public_ips(spark, folder).collect()
+    assert rows
+    for r in rows:
+        expected = python_public(r.src_ip) if r.src_ip is not None else None
+        assert (r.valid, r.is_public) == (expected is not None, bool(expected)), r.src_ip
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stored_countries_match_python(spark, scale):
+    folder = data_dir(scale)
+    networks = _networks(spark, folder)
+    got = geolocation.lookup_country(spark, folder).collect()
+    assert got
+    for r in got:
+        expected = python_country(r.src_ip, networks) if r.src_ip is not None else geo.UNKNOWN
+        assert r.country == expected, r.src_ip
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_geolocation_candidates_match_python(spark, scale):
+    folder = data_dir(scale)
+    attackers = read_table(spark, folder, "attackers").collect()
+    expected = sorted(
+        ((a.src_ip, a.last_seen) for a in attackers
+         if (a.country is None or a.country in ("", "Unknown"))
+         and a.src_ip is not None and python_public(a.src_ip)),
+        key=lambda t: (-(t[1].timestamp()) if t[1] else float("inf"), t[0]))
+    got = [(r.src_ip, r.last_seen) for r in geolocation.geo_candidates(spark, folder).collect()]
+    assert got == expected
