@@ -141,3 +141,22 @@ def test_geolocation_candidates_match_python(spark, scale):
         key=lambda t: (-(t[1].timestamp()) if t[1] else float("inf"), t[0]))
     got = [(r.src_ip, r.last_seen) for r in geolocation.geo_candidates(spark, folder).collect()]
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_built_attackers_match_sql_and_python(spark, scale):
+    from tests.reference import diff, duckdb_rows
+    from threatlake.plans import ingest
+    from threatlake.plans.sql import reference_sql
+
+    folder = data_dir(scale)
+    valid_prefix = reference_sql()["build_sessions"].split("\n, ranked AS (")[0]
+    _, seen = duckdb_rows(folder, valid_prefix + """
+SELECT src_ip, min(ts), max(ts) FROM valid GROUP BY src_ip""")
+    networks = _networks(spark, folder)
+    expected = [(ip, python_country(ip, networks), None, -1, 0.0, lo, hi) for ip, lo, hi in seen]
+    got = ingest.build_attackers(spark, folder)
+    assert got.columns == ["src_ip", "country", "isp", "cluster_group", "risk_score",
+                           "first_seen", "last_seen"]
+    only_spark, only_python = diff([tuple(r) for r in got.collect()], expected)
+    assert not only_spark and not only_python, (only_spark, only_python)
