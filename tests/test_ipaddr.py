@@ -160,3 +160,24 @@ SELECT src_ip, min(ts), max(ts) FROM valid GROUP BY src_ip""")
                            "first_seen", "last_seen"]
     only_spark, only_python = diff([tuple(r) for r in got.collect()], expected)
     assert not only_spark and not only_python, (only_spark, only_python)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_geolocated_attackers_match_sql_and_python(spark, scale):
+    from tests.reference import diff, duckdb_rows
+    from threatlake.plans.sql import reference_sql
+
+    folder = data_dir(scale)
+    _, looked_up = duckdb_rows(folder, reference_sql()["normalize_geo"])
+    lookup = {r[0]: (r[1], r[6]) for r in looked_up if r[0] is not None}
+    expected = []
+    for a in read_table(spark, folder, "attackers").collect():
+        row = list(a)
+        candidate = ((a.country is None or a.country in ("", "Unknown"))
+                     and a.src_ip is not None and python_public(a.src_ip))
+        if candidate and a.src_ip in lookup:
+            row[1], row[2] = lookup[a.src_ip]
+        expected.append(tuple(row))
+    got = geolocation.geolocate_attackers(spark, folder)
+    only_spark, only_python = diff([tuple(r) for r in got.collect()], expected)
+    assert not only_spark and not only_python, (only_spark, only_python)
