@@ -40,6 +40,11 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def chunks(text: str) -> list[str]:
+    """What stands between the white space of a text; no token goes over it."""
+    return SPACES.split(text) if any(c in text for c in KEPT_CONTROLS) else text.split()
+
+
 class BytePairCodec(dict):
     """Ids of text under one vocabulary; the dict maps a chunk between spaces to its ids.
 
@@ -108,8 +113,7 @@ class BytePairCodec(dict):
         for token, i in self.added.items():
             if token in text:
                 return struct.pack("<I", i).join(map(self.encode, text.split(token)))
-        chunks = SPACES.split(text) if any(c in text for c in KEPT_CONTROLS) else text.split()
-        return b"".join([self[chunk] for chunk in chunks])
+        return b"".join([self[chunk] for chunk in chunks(text)])
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of the ids, with a space between, as the library joins them."""

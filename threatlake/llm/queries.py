@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlake.llm import bpe, quality, simhash, toxicity
+from threatlake.llm import bpe, licenses, packing, quality, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,28 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of every document: texts whose SimHash differs in few bits, however chained."""
     groups = simhash.near_duplicates(table(spark, root, "documents"))
     return groups.select("doc_id", simhash.hexadecimal("fingerprint").alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents in training sequences, with a checksum of each piece's ids."""
+    pieces = packing.pack(table(spark, root, "documents"), bpe.vocabulary())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document: where they stand and what they say."""
+    phrases = len(licenses.PHRASES)
+    names = F.array(*(F.lit(label) for label, _ in (*licenses.PHRASES, *licenses.NOTICES)))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(spans, lambda s: F.element_at(names, s["template"] + 1)))), ",")
+
+    base = F.filter("found", lambda s: s["template"] < phrases)
+    starts = F.transform(base, lambda s: s["start"])
+    return licenses.scan(table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda s: s["likeness"])), F.lit(0.0)).alias("score"))

@@ -138,7 +138,9 @@ def near_links(classes: DataFrame, radius: int = RADIUS, group_limit: int = GROU
                         F.col("fingerprint").bitwiseAND(F.col("wider")).alias("kept")))
 
     first = further_masks(0, radius)
-    rows = masked(classes.withColumn("mask", F.lit(0).cast("bigint")), [(0, m) for m in first])
+    rows = (classes.select("node", "fingerprint",
+                           F.explode(F.array(*(F.lit(signed(m)).cast("bigint") for m in first))).alias("mask"))
+            .withColumn("kept", F.col("fingerprint").bitwiseAND(F.col("mask"))))
     crowded = (rows.groupBy("mask", "kept").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > group_limit).drop("n").checkpoint())
     if crowded.isEmpty():
