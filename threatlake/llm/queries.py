@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlake.llm import bpe, licenses, packing, quality, simhash, toxicity
+from threatlake.llm import bpe, embeddings, licenses, packing, pii, quality, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,25 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda s: s["likeness"])), F.lit(0.0)).alias("score"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every stored embedding, among all of them."""
+    return embeddings.near_duplicates(table(spark, root, "embeddings"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, with a digest of what the strict patterns match."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_spans(documents, pii.fit(documents))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [count(strict, kind) for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
