@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threatlake.llm.arrow import find_words, parts, with_columns
-from threatlake.llm.bpe import chunks
+from threatlake.llm.bpe import BytePairCodec
 from threatlake.llm.ngrams import KINDS
 
 SEQUENCE_TOKENS = 4096
@@ -30,26 +30,20 @@ DIMENSIONS = 4
 CELL_BITS = 10
 
 
-class LibraryIds(dict):
-    """Ids of the chunks between spaces, from the tokenizers library, in a table of bounded size."""
+class LibraryIds(BytePairCodec):
+    """Ids from the tokenizers library's own model, which is asked once for each new word."""
 
-    def __init__(self, spec: str, remembered: int = 400_000):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.remembered = remembered
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        self.model = Tokenizer.from_str(spec).model
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def merge(self, word: str) -> list[str]:
+        return [token.value for token in self.model.tokenize("".join([self.letters[b] for b in word.encode()]))]
+
+    def documents(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts, each followed by the end-of-document id."""
-        split = [chunks(text or "") for text in texts]
-        if len(self) > self.remembered:
-            self.clear()
-        new = list(set(itertools.chain.from_iterable(split)) - self.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = np.array(found.ids, np.uint32).tobytes()
         end = np.array([END_OF_DOCUMENT], np.uint32).tobytes()
-        return [np.frombuffer(b"".join([self[c] for c in words]) + end, np.uint32) for words in split]
+        return [np.frombuffer(self.encode(text) + end, np.uint32) for text in texts]
 
 
 @functools.lru_cache(maxsize=2)
@@ -154,7 +148,7 @@ def pack(documents: DataFrame, spec: str, row_id: str = "doc_id", text: str = "t
 
         for batch in batches:
             for part in parts(batch, "text"):
-                encoded = known.encode(part["text"].to_pylist())
+                encoded = known.documents(part["text"].to_pylist())
                 held += [(i, 0, len(ids), ids) for i, ids in zip(part["id"].to_pylist(), encoded, strict=True)]
                 full = sum(len(h[3]) for h in held) // size
                 if full:
