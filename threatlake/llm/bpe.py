@@ -113,7 +113,7 @@ class BytePairCodec(dict):
         for token, i in self.added.items():
             if token in text:
                 return struct.pack("<I", i).join(map(self.encode, text.split(token)))
-        return b"".join([self[chunk] for chunk in chunks(text)])
+        return b"".join(map(self.__getitem__, chunks(text)))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of the ids, with a space between, as the library joins them."""
