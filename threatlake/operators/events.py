@@ -33,10 +33,10 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "
 
 
 def _looks_like_object(line: Column) -> Column:
-    # Spark's parser stops after the first complete value; a JSON object line
-    # must also end where the object ends.
+    # Spark's parser stops after the first complete value. Put into brackets, a line
+    # with anything after its object is no array of one element.
     text = F.trim(line, F.lit(" \t\r\n"))
-    return text.startswith("{") & text.endswith("}")
+    return text.startswith("{") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

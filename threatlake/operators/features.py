@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.functions.rounding import round_half_even
-from threatlake.operators.ranking import global_rank
+from threatlake.operators.ranking import running_total
 from threatlake.schemas import FEATURE_COLUMNS
 
 NIGHT_HOURS = (0, 6)  # UTC hours 0 to 6 inclusive count as night
@@ -123,15 +123,17 @@ def risk_score(features: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, cols, q: float) -> dict:
     """Linearly interpolated quantile q of each column (position q * (n - 1)).
 
-    Values are stacked as (feature, value), ranked within each feature by a
-    distributed sort, and only the two ranks around the position are read;
-    no column is ever gathered into one task.
+    Rows are first counted per distinct value, so a value that most rows share is one
+    row from then on. Running totals of the counts give each value's last rank, and
+    only the values at the two ranks around the position are read.
     """
     stack = "stack(%d, %s) as (feature, value)" % (
         len(cols), ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols))
-    long = df.selectExpr(stack).filter(F.col("value").isNotNull())
-    counts = {r["feature"]: r["n"] for r in long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+    long = (df.selectExpr(stack).filter(F.col("value").isNotNull())
+            .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranked = running_total(long, ["feature", "value"], "n", name="last", group_cols=["feature"])
+    counts = {r["feature"]: r["n"] for r in ranked.groupBy("feature").agg(
+        F.max("last").alias("n")).collect()}
     wanted = {}
     for c in cols:
         n = counts.get(c, 0)
@@ -142,11 +144,12 @@ def exact_quantiles(df: DataFrame, cols, q: float) -> dict:
         wanted[c] = (lo + 1, min(lo + 2, n), pos - lo)
     if not wanted:
         return {}
-    ranked = global_rank(long, ["feature", "value"], name="r", group_cols=["feature"])
     cond = F.lit(False)
-    for c, (r1, r2, _) in wanted.items():
-        cond = cond | ((F.col("feature") == c) & F.col("r").isin(r1, r2))
-    picked = {(row["feature"], row["r"]): row["value"] for row in ranked.filter(cond).collect()}
+    for c, ranks in wanted.items():
+        for r in ranks[:2]:
+            cond = cond | ((F.col("feature") == c) & F.lit(r).between(F.col("last") - F.col("n") + 1, F.col("last")))
+    picked = {(row["feature"], r): row["value"] for row in ranked.filter(cond).collect()
+              for r in wanted[row["feature"]][:2] if row["last"] - row["n"] < r <= row["last"]}
     out = {}
     for c, (r1, r2, frac) in wanted.items():
         v1, v2 = picked[(c, r1)], picked[(c, r2)]

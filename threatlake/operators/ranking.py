@@ -49,3 +49,24 @@ def global_rank(df: DataFrame, order_cols, name: str = "rank", group_cols=(),
     return ranked.withColumn(
         name, (F.col("_off") + F.col("_mid") - F.col("_m0") + F.lit(1)).cast("bigint")
     ).drop("_pid", "_mid", "_off", "_m0")
+
+
+def running_total(df: DataFrame, order_cols, amount: str, name: str, group_cols=(),
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` up to and including each row in ``order_cols`` order.
+
+    With ``group_cols``, which lead ``order_cols``, sums restart for each group. Rows are
+    range-partitioned, summed within each partition, and moved on by what the partitions
+    before hold. The order must be total.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    keys = ["_pid", *group_cols]
+    tagged = (df.repartitionByRange(_partitions(df, partitions), *order_cols)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (tagged.groupBy(*keys).agg(F.sum(amount).alias("_sum"))
+            .withColumn("_off", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum"))
+    inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.withColumn("_in", F.sum(amount).over(inside)).join(sums, keys)
+            .withColumn(name, F.col("_off") + F.col("_in")).drop("_pid", "_in", "_off"))

@@ -11,8 +11,8 @@ from threatlake import settings
 from threatlake.operators import forecast as fc
 from threatlake.operators import predictions as pr
 from threatlake.operators import series as sr
-from threatlake.sources.storage import append_table, new_run_dir
-from threatlake.sources.tables import read_table
+from threatlake.sources.storage import append_table, new_run_dir, write_table
+from threatlake.sources.tables import read_existing, read_table
 
 AS_OF = settings.FORECAST_AS_OF
 H = settings.FORECAST_HOURS
@@ -108,33 +108,39 @@ def fit_error(spark: SparkSession, root: str, as_of=AS_OF, model="ar") -> DataFr
     return fc.fit_error(_series(spark, root, as_of), settings.SEQUENCE_LENGTH, model)
 
 
+def _append_run(spark: SparkSession, root: str, out_dir: str | None, forecast: DataFrame,
+                created_at, model_name: str, note: str) -> DataFrame:
+    """Append one run to the predictions table of ``out_dir`` and return its rows.
+
+    The first run there starts from a copy of the stored table; later runs add part
+    files to the same table and continue its ids. Without ``out_dir`` the table lies in
+    a fresh run folder.
+    """
+    folder = out_dir or new_run_dir(spark, "forecast")
+    path = f"{folder.rstrip('/')}/predictions.parquet"
+    if read_existing(spark, path) is None:
+        write_table(pr.evolve_predictions(read_table(spark, root, "predictions")), folder, "predictions")
+    stored = spark.read.parquet(path)
+    run_id = str(uuid.uuid4())
+    append_table(pr.stamp_run(forecast, stored, run_id, created_at, model_name, note)
+                 .select(*stored.columns), path)
+    return spark.read.parquet(path).where(F.col("forecast_run_id") == run_id)
+
+
 def append_forecast_run(spark: SparkSession, root: str, as_of=AS_OF,
                         created_at=settings.FORECAST_CREATED_AT, out_dir: str | None = None,
                         model_name: str = fc.BASELINE_MODEL, note: str = "") -> DataFrame:
-    """Append the baseline forecast as one new run; returns the appended rows.
-
-    Rows go into new part files of ``<run>/predictions.parquet``; stored
-    rows are read, never rewritten.
-    """
-    stored = read_table(spark, root, "predictions")
+    """Append the baseline forecast as one new run; returns the appended rows."""
     forecast = fc.baseline_forecast(sr.hourly_volume(_auth(spark, root)), as_of, H)
-    run_id = str(uuid.uuid4())
-    rows = pr.stamp_run(forecast, stored, run_id, created_at, model_name, note)
-    path = new_run_dir(spark, "forecast", out_dir) + "/predictions.parquet"
-    append_table(rows, path)
-    return spark.read.parquet(path)
+    return _append_run(spark, root, out_dir, forecast, created_at, model_name, note)
 
 
 def forecast_hourly(spark: SparkSession, root: str, as_of=AS_OF,
-                    created_at=settings.FORECAST_CREATED_AT, model: str = "lstm",
+                    created_at=settings.FORECAST_CREATED_AT, model="ar",
                     out_dir: str | None = None) -> DataFrame:
     """The whole forecasting job: series, model choice, bounds, risk, one appended run."""
-    stored = read_table(spark, root, "predictions")
     result = fc.forecast(_auth(spark, root), as_of, H, model=model,
                          length=settings.SEQUENCE_LENGTH, min_points=settings.MIN_SEQUENCE_POINTS)
     first = result.select("model_name", "note").limit(1).collect()
     model_name, note = (first[0]["model_name"], first[0]["note"]) if first else (fc.BASELINE_MODEL, "")
-    rows = pr.stamp_run(result, stored, str(uuid.uuid4()), created_at, model_name, note)
-    path = new_run_dir(spark, "forecast", out_dir) + "/predictions.parquet"
-    append_table(rows, path)
-    return spark.read.parquet(path)
+    return _append_run(spark, root, out_dir, result, created_at, model_name, note)

@@ -10,6 +10,9 @@ from threatlake.operators import geo
 from threatlake.sources.storage import new_run_dir, write_table
 from threatlake.sources.tables import read_table
 
+#: Usernames that a sketch of the most frequent ones follows.
+SKETCHED = 100_000
+
 
 def public_ips(spark: SparkSession, root: str) -> DataFrame:
     return geo.public_ips(read_table(spark, root, "attackers"))
@@ -72,9 +75,12 @@ def approx_distinct_attackers_daily(spark: SparkSession, root: str) -> DataFrame
 def approx_top_usernames(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Heavy-hitter usernames over all login attempts.
 
-    Counts are exact partial aggregates combined map-side, so the estimate
-    error is zero; the ordered limit keeps only the top ``n``.
+    Each task keeps a sketch of ``SKETCHED`` usernames and only sketches are shuffled.
+    Counts are exact while there are fewer usernames than that, and otherwise off by a
+    few attempts in ``SKETCHED``. More candidates than asked for are taken, so that
+    equal counts go by name.
     """
     auth = read_table(spark, root, "auth_attempts", ["username"])
-    return auth.groupBy("username").agg(F.count(F.lit(1)).alias("attempts")).orderBy(
-        F.col("attempts").desc(), F.col("username").asc()).limit(n)
+    top = auth.agg(F.expr(f"approx_top_k(username, {10 * n}, {SKETCHED})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("username"), F.col("count").alias("attempts")) \
+        .orderBy(F.col("attempts").desc(), F.col("username").asc()).limit(n)

@@ -144,12 +144,15 @@ def score(attackers: DataFrame, features: DataFrame, model_dir: str | None = Non
 
 
 def score_attackers(spark: SparkSession, root: str, out_dir: str | None = None,
-                    starts: int = settings.KMEANS_STARTS) -> DataFrame:
-    """Score and cluster every featured attacker and write the updated table and model."""
+                    starts: int = settings.KMEANS_STARTS, model_dir: str | None = None) -> DataFrame:
+    """Score and cluster every featured attacker and write the updated table and model.
+
+    ``model_dir`` names the folder of a model saved by an earlier run, which is then used again.
+    """
     attackers = read_table(spark, root, "attackers")
     features = ft.features_from_tables(*_tables(spark, root))
     run = new_run_dir(spark, "scoring", out_dir)
-    updated, _ = score(attackers, features, save_dir=f"{run}/model", starts=starts)
+    updated, _ = score(attackers, features, model_dir, f"{run}/model", starts)
     path = write_table(updated, run, "attackers")
     return spark.read.parquet(path)
 
@@ -169,5 +172,3 @@ def save_load_model(spark: SparkSession, root: str, out_dir: str | None = None,
     return assigned.select("src_ip", F.col("cluster").alias("fitted_cluster")).join(
         again.select("src_ip", F.col("cluster").alias("reloaded_cluster")), "src_ip")
 
-
-FEATURES = FEATURE_COLUMNS

@@ -75,7 +75,9 @@ def read_logs(spark: SparkSession, pattern: str) -> DataFrame:
     """
     try:
         raw = spark.read.option("lineSep", "\n").text(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty_lines(spark)
     return with_line_numbers(raw)
 

@@ -8,8 +8,7 @@ pushdown reach the Parquet scan, and any DataFrame of the same schema
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlake.schemas import TABLE_SCHEMAS
@@ -34,23 +33,15 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df
 
 
-def read_available(spark: SparkSession, path: str) -> DataFrame:
-    """Load a Parquet table as written, keeping whatever columns it has."""
-    ensure_utc(spark)
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
-@dataclass
-class Tables:
-    """Lazily loaded stored tables under one root folder."""
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """Load a Parquet table as written; None if there is nothing at ``path``.
 
-    spark: SparkSession
-    root: str
-    _cache: dict = field(default_factory=dict, repr=False)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_SCHEMAS:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
-        return self._cache[name]
+    Any other fault, such as files whose schemas conflict, is raised.
+    """
+    ensure_utc(spark)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from threatlake.operators.reports import five_minute_bucket
 from threatlake.schemas import LINES
 from threatlake.sources.logs import with_line_numbers
 from threatlake.session import ensure_utc
+from threatlake.sources.tables import read_existing
 
 LOGIN_KEYS = ["session_id", "timestamp", "username", "password", "is_success"]
 
@@ -81,11 +81,8 @@ class StateStore:
         return f"{self.path(name)}/batch_id={int(batch_id)}"
 
     def read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        if before is not None:
+        df = read_existing(spark, self.path(name))
+        if df is not None and before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df
 
@@ -139,15 +136,21 @@ def start_ingest(lines: DataFrame, state_dir: str, checkpoint_dir: str, fmt: str
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                         fmt: str = "lines", max_files_per_trigger: int | None = None,
-                        timeout_s: int = 3600, since=None) -> None:
-    """Process every file present now, then stop (a restart resumes from the checkpoint)."""
+                        timeout_s: float | None = None, since=None) -> None:
+    """Process every file present now, then stop (a restart resumes from the checkpoint).
+
+    Waits until all of them are done. With ``timeout_s`` a run that takes longer is
+    stopped and raises ``TimeoutError``, since its tables lack the files not yet read.
+    """
     q = start_ingest(stream_lines(spark, source_dir, fmt, max_files_per_trigger, since),
                      state_dir, checkpoint_dir, fmt)
-    q.awaitTermination(timeout_s)
-    if q.isActive:
+    done = True if q.awaitTermination(timeout_s) is None else not q.isActive
+    if not done:
         q.stop()
     if q.exception() is not None:
         raise q.exception()
+    if not done:
+        raise TimeoutError(f"the stream had files left to read after {timeout_s} seconds")
 
 
 # ---------------------------------------------------------------- current tables
