@@ -66,20 +66,27 @@ class BytePairCodec(dict):
         self.remembered = remembered
 
     def __missing__(self, chunk: str) -> bytes:
-        text = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
-        found = b"".join([self.words.get(w) or self.word(w) for w in WORDS.findall(text)])
+        if chunk.isascii():
+            text = chunk.lower()
+        else:  # letter by letter: a whole word's lower case would give a last sigma its own form
+            text = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
+        words = (text,) if text.isascii() and text.isalpha() else WORDS.findall(text)
+        found = b"".join([self.words.get(w) or self.word(w) for w in words])
         if len(self) >= self.remembered:
             self.clear()
         self[chunk] = found
         return found
 
     def word(self, word: str) -> bytes:
-        ids = [self.vocab[s] for s in self.merge(word) if s in self.vocab]
+        ids = self.word_ids(word)
         if len(self.words) >= self.remembered:
             self.words.clear()
         self.words[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
+    def word_ids(self, word: str) -> list[int]:
+        return [self.vocab[s] for s in self.merge(word) if s in self.vocab]
+
     def merge(self, word: str) -> list[str]:
         """Vocabulary strings of one word, merged in rank order."""
         letters, ranks = self.letters, self.ranks

@@ -37,8 +37,10 @@ class LibraryIds(BytePairCodec):
         super().__init__(spec)
         self.model = Tokenizer.from_str(spec).model
 
-    def merge(self, word: str) -> list[str]:
-        return [token.value for token in self.model.tokenize("".join([self.letters[b] for b in word.encode()]))]
+    def word_ids(self, word: str) -> list[int]:
+        if not (word.isascii() and word.isprintable()):  # letters, digits and signs stand for themselves
+            word = "".join([self.letters[b] for b in word.encode()])
+        return [token.id for token in self.model.tokenize(word)]
 
     def documents(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts, each followed by the end-of-document id."""
