@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text handled at a time, to bound a worker's memory; one text is never cut.
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 
 
 def parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,6 @@ BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
 
 
-@functools.lru_cache(maxsize=2)
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse modulo 2**64."""
     out = []
@@ -81,6 +80,12 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@functools.lru_cache(maxsize=1)
+def part_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers that a usual part needs; those for a longer text are not kept."""
+    return powers(PART_BYTES)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Hashes spread over all 64 bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -116,7 +121,7 @@ def find_words(texts: pa.Array, kinds: np.ndarray) -> Words:
     cuts = np.flatnonzero(edge)
     inside = kind[cuts[:-1]] != 0
     start, end = cuts[:-1][inside], cuts[1:][inside]
-    up, down = powers(1 << int(len(data)).bit_length())
+    up, down = part_powers() if len(data) <= PART_BYTES else powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * up[:len(data)], out=total[1:])
     hashes = mixed((total[end] - total[start]) * down[start])

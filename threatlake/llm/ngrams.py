@@ -10,6 +10,7 @@ a score is a dot product over the few slots that matter.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -84,12 +85,18 @@ class Model:
     weight: np.ndarray
     bias: float
 
+    @functools.cached_property
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of every slot, and whether it has one."""
+        weights = np.zeros(1 << SLOT_BITS)
+        weights[self.slot] = self.weight
+        return weights, weights != 0
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of label 1 for each whole text; a text without words gets the intercept's."""
-        dense = np.zeros(1 << SLOT_BITS)
-        dense[self.slot] = self.weight
-        found = features(texts, dense != 0)
-        total = np.bincount(found.row, found.value * dense[found.slot], minlength=len(texts))
+        weights, wanted = self.dense
+        found = features(texts, wanted)
+        total = np.bincount(found.row, found.value * weights[found.slot], minlength=len(texts))
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
