@@ -7,6 +7,7 @@ import time
 from tests.edge_log import EDGE_LINES
 from threatlake.operators import entities as en
 from threatlake.operators import events as ev
+from threatlake.plans.ingest import backfill
 from threatlake.streaming import ingest as st
 
 EXTRA = [
@@ -57,6 +58,19 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     counts = {r.category: r.n for r in st.current_counts(spark, state).collect()}
     assert counts["skipped"] == 2 and counts["lines"] == len(EDGE_LINES) + len(EXTRA)
 
+    # The published tables are those that a backfill of the same lines writes.
+    ranges = spark.createDataFrame([("198.51.100.0/24", "Norway")], "network string, country string")
+    lines = spark.createDataFrame([(f, start + i, line) for f, start, part in all_parts
+                                   for i, line in enumerate(part)],
+                                  "file_name string, line_no bigint, line string")
+    published = st.publish_tables(spark, state, f"{scratch}/published", ranges)
+    expected = backfill(spark, lines, ranges, f"{scratch}/backfill")
+    assert sorted(published) == ["attackers", "auth_attempts", "commands", "sessions"]
+    for name, path in published.items():
+        found, built = spark.read.parquet(path), spark.read.parquet(expected[name])
+        assert found.schema == built.schema
+        assert sorted(found.collect(), key=str) == sorted(built.collect(), key=str)
+
 
 def test_rerun_of_a_batch_is_idempotent(spark, scratch):
     store = st.StateStore(f"{scratch}/state")

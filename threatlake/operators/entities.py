@@ -86,7 +86,7 @@ def new_attackers(seen: DataFrame, country: DataFrame | None = None) -> DataFram
     df = seen
     if country is not None:
         df = df.join(country, "src_ip", "left")
-    else:
+    elif "country" not in df.columns:
         df = df.withColumn("country", F.lit(None).cast("string"))
     return df.select(
         "src_ip",
@@ -105,13 +105,14 @@ def build_attackers(valid: DataFrame, country_ranges: DataFrame | None = None) -
     containing address range when ranges are given ('Unknown' otherwise);
     cluster -1 and risk 0.00 until scored.
     """
-    from threatlake.operators.geo import lookup_country
+    return located_attackers(address_state(valid), country_ranges)
 
-    seen = address_state(valid)
-    country = None
-    if country_ranges is not None:
-        country = lookup_country(seen.select("src_ip"), country_ranges)
-    return new_attackers(seen, country)
+
+def located_attackers(seen: DataFrame, country_ranges: DataFrame | None = None) -> DataFrame:
+    """Attacker rows for addresses seen in the logs, located by ``country_ranges`` if given."""
+    from threatlake.operators.geo import with_country
+
+    return new_attackers(seen if country_ranges is None else with_country(seen, country_ranges))
 
 
 def dedupe_auth(logins: DataFrame) -> DataFrame:
@@ -221,6 +222,19 @@ def continue_ids(new_rows: DataFrame, stored: DataFrame, id_col: str, order_cols
     return ranked.withColumn(id_col, (F.lit(int(base)) + F.col("_r")).cast("bigint")).drop("_r")
 
 
+def numbered_logins(logins: DataFrame) -> DataFrame:
+    """Distinct login attempts as the stored table holds them, numbered in time order."""
+    return global_rank(logins, ["timestamp", "session_id", "username", "password", "is_success"],
+                       name="attempt_id").select(
+        "attempt_id", "session_id", "timestamp", "username", "password", "is_success")
+
+
+def numbered_commands(cmds: DataFrame) -> DataFrame:
+    """Distinct commands as the stored table holds them, numbered in time order."""
+    return global_rank(cmds, ["timestamp", "session_id", "prefix"], name="cmd_id").select(
+        "cmd_id", "session_id", "timestamp", "input")
+
+
 def purge_attackers(attackers, sessions, auth_attempts, commands, geolocation, is_purged):
     """Remove attackers matching ``is_purged`` and cascade to their rows.
 

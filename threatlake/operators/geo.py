@@ -75,32 +75,35 @@ def prepare_ranges(country_ranges: DataFrame) -> DataFrame:
              & (F.col("plen") <= F.when(F.col("family") == 4, 32).otherwise(128)))
 
 
-def lookup_country(ips: DataFrame, country_ranges: DataFrame, col: str = "src_ip") -> DataFrame:
-    """Country of each distinct address: the longest containing range, else 'Unknown'.
+def with_country(addresses: DataFrame, country_ranges: DataFrame) -> DataFrame:
+    """``addresses`` (one row per ``src_ip``) with ``country``: the longest containing range, else 'Unknown'.
 
     IPv4 is matched against IPv4 ranges and IPv6 against IPv6. Invalid
     text (including surrounding white space) is 'Unknown'. The prefix
-    lengths in use are a bounded set (at most 33 + 129), read once.
+    lengths in use are a bounded set (at most 33 + 129), read once. The other
+    columns go along, so what leads to ``addresses`` runs only once.
     """
     ranges = prepare_ranges(country_ranges)
     lengths = ranges.select("family", "plen").distinct().collect()
-    by_family = {4: sorted({r.plen for r in lengths if r.family == 4}),
-                 6: sorted({r.plen for r in lengths if r.family == 6})}
-
-    def as_array(values):
-        return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
-
-    distinct = ips.select(F.col(col).alias("src_ip")).distinct()
-    addr = ipaddr.with_address(distinct, "src_ip", "family", "bits")
-    probes = addr.filter(F.col("family").isNotNull()).select(
-        "src_ip", "family", "bits",
-        F.explode(F.when(F.col("family") == 4, as_array(by_family[4]))
-                  .otherwise(as_array(by_family[6]))).alias("plen"),
+
+    def in_use(family):
+        found = sorted({r.plen for r in lengths if r.family == family})
+        return F.array(*[F.lit(v) for v in found]).cast("array<int>")
+
+    columns = addresses.columns
+    probes = ipaddr.with_address(addresses, "src_ip", "family", "bits").select(
+        *columns, "family", "bits",
+        F.explode_outer(F.when(F.col("family") == 4, in_use(4))
+                        .when(F.col("family") == 6, in_use(6))).alias("plen"),
     ).withColumn("prefix", F.substring("bits", F.lit(1), F.col("plen")))
-    matched = probes.join(ranges, ["family", "plen", "prefix"]).groupBy("src_ip").agg(
-        F.max(F.struct("plen", "country")).alias("best"))
-    return distinct.join(matched, "src_ip", "left").select(
-        "src_ip", F.coalesce(F.col("best.country"), F.lit(UNKNOWN)).alias("country"))
+    matches = ranges.select("family", "plen", "prefix", F.struct("plen", "country").alias("match"))
+    return probes.join(matches, ["family", "plen", "prefix"], "left").groupBy(*columns).agg(
+        F.coalesce(F.max("match")["country"], F.lit(UNKNOWN)).alias("country"))
+
+
+def lookup_country(ips: DataFrame, country_ranges: DataFrame, col: str = "src_ip") -> DataFrame:
+    """Country of each distinct address, as ``with_country`` finds it."""
+    return with_country(ips.select(F.col(col).alias("src_ip")).distinct(), country_ranges)
 
 
 def upsert_geolocation(stored: DataFrame, normalized: DataFrame, as_of) -> DataFrame:

@@ -95,11 +95,6 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return en.assign_ids(attackers).select("ip_id", "src_ip", "first_seen")
 
 
-def _with_ids(df: DataFrame, id_col: str, order_cols) -> DataFrame:
-    empty = df.sparkSession.createDataFrame([], f"{id_col} bigint")
-    return en.continue_ids(df, empty, id_col, order_cols)
-
-
 def _time_clustered(sessions: DataFrame) -> DataFrame:
     """Sessions sorted by start inside each output file (a local sort, no shuffle).
 
@@ -129,21 +124,24 @@ def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame |
     order. The same lines always give the same tables.
     """
     valid = _staged_events(lines, out_dir)
-    paths = {}
-    paths["ingest_counts"] = write_table(ev.ingest_counts(lines), out_dir, "ingest_counts")
-    paths["attackers"] = write_table(en.build_attackers(valid, country_ranges), out_dir, "attackers")
-    paths["sessions"] = write_table(_time_clustered(en.build_sessions(valid)), out_dir, "sessions")
-    logins = en.dedupe_auth(ev.login_events(valid))
-    logins = _with_ids(logins, "attempt_id",
-                       ["timestamp", "session_id", "username", "password", "is_success"])
-    paths["auth_attempts"] = write_table(
-        logins.select("attempt_id", "session_id", "timestamp", "username", "password", "is_success"),
-        out_dir, "auth_attempts")
-    cmds = en.dedupe_commands(ev.command_events(valid))
-    cmds = _with_ids(cmds, "cmd_id", ["timestamp", "session_id", "prefix"])
-    paths["commands"] = write_table(cmds.select("cmd_id", "session_id", "timestamp", "input"),
-                                    out_dir, "commands")
-    return paths
+    counts = write_table(ev.ingest_counts(lines), out_dir, "ingest_counts")
+    return {"ingest_counts": counts} | write_entities(
+        en.build_attackers(valid, country_ranges), en.build_sessions(valid),
+        en.dedupe_auth(ev.login_events(valid)), en.dedupe_commands(ev.command_events(valid)), out_dir)
+
+
+def write_entities(attackers: DataFrame, sessions: DataFrame, logins: DataFrame, cmds: DataFrame,
+                   out_dir: str) -> dict:
+    """Write the four entity tables with their stored columns; return their paths.
+
+    Logins and commands come deduplicated and are numbered in time order.
+    """
+    return {
+        "attackers": write_table(attackers, out_dir, "attackers"),
+        "sessions": write_table(_time_clustered(sessions), out_dir, "sessions"),
+        "auth_attempts": write_table(en.numbered_logins(logins), out_dir, "auth_attempts"),
+        "commands": write_table(en.numbered_commands(cmds), out_dir, "commands"),
+    }
 
 
 def backfill_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

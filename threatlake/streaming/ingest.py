@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from threatlake.operators import entities as en
 from threatlake.operators import events as ev
 from threatlake.operators.reports import five_minute_bucket
+from threatlake.plans.ingest import write_entities
 from threatlake.schemas import LINES
 from threatlake.sources.logs import with_line_numbers
 from threatlake.session import ensure_utc
@@ -177,13 +178,14 @@ def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     return en.sessions_from_state(state)
 
 
-def current_attackers(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_attackers(spark: SparkSession, state_dir: str,
+                      country_ranges: DataFrame | None = None) -> DataFrame:
     store = StateStore(state_dir)
     addresses = _read_or_empty(spark, store, "addresses",
                                "src_ip string, first_seen timestamp, last_seen timestamp, batch_id int")
     merged = addresses.groupBy("src_ip").agg(F.min("first_seen").alias("first_seen"),
                                              F.max("last_seen").alias("last_seen"))
-    return en.new_attackers(merged)
+    return en.located_attackers(merged, country_ranges)
 
 
 def current_entities(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -218,6 +220,18 @@ def current_commands(spark: SparkSession, state_dir: str) -> DataFrame:
     return en.dedupe_commands(cmds.drop("batch_id"))
 
 
+def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
+                   country_ranges: DataFrame | None = None) -> dict:
+    """Write attackers, sessions, auth_attempts and commands as of now; return their paths.
+
+    The tables equal those that a backfill of the same lines writes. ``out_dir`` must not
+    hold them yet, so readers of an earlier version are not disturbed.
+    """
+    return write_entities(
+        current_attackers(spark, state_dir, country_ranges), current_sessions(spark, state_dir),
+        current_logins(spark, state_dir), current_commands(spark, state_dir), out_dir)
+
+
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     store = StateStore(state_dir)
     counts = _read_or_empty(spark, store, "counts", "category string, n bigint, batch_id int")
