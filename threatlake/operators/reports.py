@@ -54,17 +54,13 @@ def attack_logs(auth: DataFrame, sessions: DataFrame, attackers: DataFrame) -> D
 def active_sessions(sessions: DataFrame, commands: DataFrame, as_of, minutes: int) -> DataFrame:
     """Sessions started recently or with a recent command, with their latest command time.
 
-    Commands are filtered before any shuffle, and only commands of kept
-    sessions are aggregated.
+    Commands are reduced to one row per session before the join, so each
+    table is read once.
     """
-    recent_cmd = commands.filter(since(F.col("timestamp"), as_of, minutes)).select(
-        "session_id").distinct()
-    by_start = sessions.filter(since(F.col("start_time"), as_of, minutes))
-    by_cmd = sessions.join(recent_cmd, "session_id", "left_semi")
-    kept = by_start.unionByName(by_cmd).select("session_id", "src_ip", "start_time").distinct()
-    last_cmd = commands.join(kept.select("session_id"), "session_id", "left_semi").groupBy(
-        "session_id").agg(F.max("timestamp").alias("last_command_time"))
-    return kept.join(last_cmd, "session_id", "left")
+    last_cmd = commands.groupBy("session_id").agg(F.max("timestamp").alias("last_command_time"))
+    return sessions.select("session_id", "src_ip", "start_time").join(last_cmd, "session_id", "left").where(
+        since(F.col("start_time"), as_of, minutes) | since(F.col("last_command_time"), as_of, minutes)
+    ).distinct()
 
 
 def active_threats(attackers: DataFrame, sessions: DataFrame, commands: DataFrame, as_of,
