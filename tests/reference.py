@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("honeypot_lines", "attackers", "sessions", "auth_attempts", "commands",
-          "attacker_geolocation", "geo_lookups", "country_ranges", "predictions")
+          "attacker_geolocation", "geo_lookups", "geo_lookup_runs", "country_ranges", "predictions")
 
 
 def duckdb_rows(folder: str, sql: str):

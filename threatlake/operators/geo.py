@@ -66,6 +66,17 @@ def normalize_geo(lookups: DataFrame) -> DataFrame:
     return rows.groupBy("src_ip").agg(F.min("g").alias("g")).select("src_ip", "g.*")
 
 
+def newest_lookups(runs: DataFrame) -> DataFrame:
+    """The newest successful response for each address, whole; later failures don't undo it.
+
+    Repeated responses collapse to one. Among differing ones of the same second the
+    greatest row is kept, so reruns agree.
+    """
+    rest = [c for c in runs.columns if c not in ("query", "fetched_at")]
+    return runs.where(F.col("status") == "success").groupBy("query").agg(
+        F.max(F.struct("fetched_at", *rest)).alias("newest")).select("query", "newest.*")
+
+
 def prepare_ranges(country_ranges: DataFrame) -> DataFrame:
     """Ranges as (family, prefix length, prefix bits, country); bad networks dropped."""
     return ipaddr.with_network(country_ranges.select("network", "country")).select(

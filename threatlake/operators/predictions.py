@@ -8,19 +8,13 @@ map-side, then a semi-join against that single id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
 
 from threatlake.functions.timefmt import ts_literal
 from threatlake.schemas import PREDICTIONS
 
 NOTE_WIDTH = 255
-RUN_COLUMNS = {
-    "forecast_run_id": StringType(), "horizon_hours": IntegerType(),
-    "model_name": StringType(), "confidence_lower": IntegerType(),
-    "confidence_upper": IntegerType(), "risk_level": StringType(), "note": StringType(),
-}
 
 
 def _check_limit(limit: int, high: int) -> None:
@@ -69,10 +63,23 @@ def legacy_predictions(predictions: DataFrame, limit: int = 24) -> DataFrame:
 
 
 def read_predictions(predictions: DataFrame, limit: int = 24) -> DataFrame:
-    """The forecast API: run-aware when the table has run columns and a run, else legacy."""
-    if has_run_columns(predictions) and latest_run_id(predictions).limit(1).count() > 0:
-        return latest_predictions(predictions, limit)
-    return legacy_predictions(predictions, limit)
+    """What a forecast reader is served from a table of either layout, with its ``position``.
+
+    The newest run if the table records runs and has one, else the latest targets with
+    NULL in the columns that only runs have.
+    """
+    if has_run_columns(predictions) and not latest_run_id(predictions).isEmpty():
+        served = latest_predictions(predictions, limit)
+        order = [F.col("horizon_hours").asc_nulls_last(), F.col("target_time"), F.col("prediction_id")]
+    else:
+        served = legacy_predictions(predictions, limit)
+        order = [F.col("target_time").desc(), F.col("prediction_id").desc()]
+    served = evolve_predictions(served.withColumnRenamed("target_time", "hour_target")) \
+        .withColumnRenamed("hour_target", "target_time")
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))  # at most 168 rows
+    return served.select(
+        place.alias("position"), "prediction_id", "forecast_run_id", "horizon_hours", "target_time",
+        "predicted_volume", "model_name", "confidence_lower", "confidence_upper", "risk_level", "note", "created_at")
 
 
 def next_hour_prediction(predictions: DataFrame, as_of) -> DataFrame:
@@ -116,7 +123,6 @@ def stamp_run(forecast: DataFrame, stored: DataFrame, run_id: str, created_at,
     model = F.col("model_name") if model_name is None else F.lit(model_name)
     # One run has one row per horizon, so the ordering below spans at most
     # the forecast horizon.
-    from pyspark.sql import Window
     order = Window.partitionBy(F.lit(run_id)).orderBy("horizon_hours", "hour_target")
     return forecast.select(
         (F.lit(int(base)) + F.row_number().over(order)).cast("bigint").alias("prediction_id"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake import settings
+from threatlake.functions.timefmt import ts_literal
 from threatlake.operators import forecast as fc
 from threatlake.operators import predictions as pr
 from threatlake.operators import series as sr
@@ -108,6 +109,26 @@ def fit_error(spark: SparkSession, root: str, as_of=AS_OF, model="ar") -> DataFr
     return fc.fit_error(_series(spark, root, as_of), settings.SEQUENCE_LENGTH, model)
 
 
+def forecast_accuracy(spark: SparkSession, root: str, until=settings.REPORT_AS_OF) -> DataFrame:
+    """Error, bias and share within bounds of all stored forecasts, for each model and horizon.
+
+    A forecast is judged by the login attempts of the hour it was made for, if that hour
+    starts before ``until`` and is not before the first hour with an attempt. Forecasts
+    stored before runs were recorded have no model and horizon and form a group.
+    """
+    volume = sr.hourly_volume(_auth(spark, root))
+    made = read_table(spark, root, "predictions").withColumn("hour", F.date_trunc("hour", "hour_target"))
+    judged = (made.where((F.col("hour") < ts_literal(until)) & (F.col("hour") >= volume.agg(F.min("hour")).scalar()))
+              .join(volume, "hour", "left")
+              .withColumn("actual", F.coalesce("attack_volume", F.lit(0))))
+    error = F.col("predicted_volume") - F.col("actual")
+    within = (F.col("confidence_lower") <= F.col("actual")) & (F.col("actual") <= F.col("confidence_upper"))
+    bounded = F.col("confidence_lower").isNotNull() & F.col("confidence_upper").isNotNull()
+    return judged.groupBy("model_name", "horizon_hours").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(error).alias("bias"), F.avg(F.when(bounded, within.cast("double"))).alias("within_bounds"))
+
+
 def _append_run(spark: SparkSession, root: str, out_dir: str | None, forecast: DataFrame,
                 created_at, model_name: str, note: str) -> DataFrame:
     """Append one run to the predictions table of ``out_dir`` and return its rows.

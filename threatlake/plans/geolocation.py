@@ -65,6 +65,21 @@ def geolocate_attackers(spark: SparkSession, root: str, as_of=settings.REPORT_AS
         "src_ip", "country", "isp", "cluster_group", "risk_score", "first_seen", "last_seen")
 
 
+def merge_geolocation_runs(spark: SparkSession, root: str, as_of=settings.LOOKUPS_AS_OF,
+                           out_dir: str | None = None) -> DataFrame:
+    """Fold all lookup runs into the stored geolocation in one job; returns the merged table.
+
+    The newest successful response wins for each address, also over what is stored. The
+    attackers with the winners' country and ISP are written beside it. Both come into a
+    fresh run folder, and merging the same runs into them again changes nothing.
+    """
+    newest = geo.normalize_geo(geo.newest_lookups(read_table(spark, root, "geo_lookup_runs")))
+    run = new_run_dir(spark, "geolocation", out_dir)
+    write_table(geo.apply_geolocation(read_table(spark, root, "attackers"), newest), run, "attackers")
+    merged = geo.upsert_geolocation(read_table(spark, root, "attacker_geolocation"), newest, as_of)
+    return spark.read.parquet(write_table(merged, run, "attacker_geolocation"))
+
+
 def approx_distinct_attackers_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct attacking addresses per UTC day of session starts."""
     sessions = read_table(spark, root, "sessions", ["src_ip", "start_time"])

@@ -14,7 +14,7 @@ from threatlake.functions import ipaddr
 from threatlake.operators import entities as en
 from threatlake.operators import events as ev
 from threatlake.sources.logs import log_line_order as _line_order
-from threatlake.sources.storage import new_run_dir, write_table
+from threatlake.sources.storage import new_run_dir, read_days, store_days, write_table
 from threatlake.sources.tables import read_table
 
 
@@ -151,44 +151,102 @@ def backfill_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(paths["sessions"])
 
 
+def _on_days_of(stored: DataFrame, valid: DataFrame) -> DataFrame:
+    """Stored rows of the UTC days that have events; no other row can equal an event."""
+    days = sorted(r.day for r in valid.select(F.to_date("ts").alias("day")).distinct().collect())
+    if not days:
+        return stored.where(F.lit(False))
+    after = F.date_add(F.lit(days[-1]), 1).cast("timestamp")
+    return stored.where((F.col("timestamp") >= F.lit(days[0]).cast("timestamp")) & (F.col("timestamp") < after)
+                        & F.to_date("timestamp").isin(days))
+
+
 def merge_logs(spark: SparkSession, lines: DataFrame, stored: dict, out_dir: str) -> dict:
-    """Fold log lines into stored tables and write the merged tables.
+    """Fold log lines into stored tables; returns the paths of what it writes.
 
     Attackers widen their first/last seen; sessions keep stored address and
-    start and take ends from closes in the files; only unseen logins and
-    commands are appended, numbered after the stored maximum ids. Merging
-    the same lines again changes nothing.
+    start and take ends from closes in the files. Both are written whole. Stored
+    logins and commands are not written again: ``new_auth_attempts`` and
+    ``new_commands`` hold the unseen ones, numbered after the stored maximum ids.
+    Merging the same lines again changes nothing.
     """
     valid = _staged_events(lines, out_dir)
-    paths = {}
-    paths["attackers"] = write_table(
-        en.upsert_attackers(stored["attackers"], valid), out_dir, "attackers")
-    paths["sessions"] = write_table(
-        _time_clustered(en.merge_sessions(stored["sessions"], valid)), out_dir, "sessions")
-    auth = stored["auth_attempts"]
+    auth, cmds = stored["auth_attempts"], stored["commands"]
     new_logins = en.continue_ids(
-        en.unseen_logins(auth, ev.login_events(valid)), auth, "attempt_id",
+        en.unseen_logins(_on_days_of(auth, valid), ev.login_events(valid)), auth, "attempt_id",
         ["timestamp", "session_id", "username", "password", "is_success"])
-    paths["auth_attempts"] = write_table(
-        auth.unionByName(new_logins.select(*auth.columns)), out_dir, "auth_attempts")
-    cmds = stored["commands"]
     new_cmds = en.continue_ids(
-        en.unseen_commands(cmds, ev.command_events(valid)), cmds, "cmd_id",
+        en.unseen_commands(_on_days_of(cmds, valid), ev.command_events(valid)), cmds, "cmd_id",
         ["timestamp", "session_id", "prefix"])
-    paths["commands"] = write_table(
-        cmds.unionByName(new_cmds.select(*cmds.columns)), out_dir, "commands")
-    return paths
+    return {
+        "attackers": write_table(en.upsert_attackers(stored["attackers"], valid), out_dir, "attackers"),
+        "sessions": write_table(_time_clustered(en.merge_sessions(stored["sessions"], valid)), out_dir, "sessions"),
+        "new_auth_attempts": write_table(new_logins.select(*auth.columns), out_dir, "new_auth_attempts"),
+        "new_commands": write_table(new_cmds.select(*cmds.columns), out_dir, "new_commands"),
+    }
+
+
+def merged_tables(spark: SparkSession, stored: dict, paths: dict) -> dict:
+    """The four tables after a merge: stored logins and commands together with the new ones."""
+    return {name: spark.read.parquet(paths[name]) for name in ("attackers", "sessions")} | {
+        name: stored[name].unionByName(spark.read.parquet(paths[f"new_{name}"])) for name in ("auth_attempts", "commands")}
+
+
+def _stored_entities(spark: SparkSession, root: str) -> dict:
+    return {name: read_table(spark, root, name) for name in ("attackers", "sessions", "auth_attempts", "commands")}
 
 
 def log_batch_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the on-disk logs into the stored tables; returns the merged sessions."""
-    stored = {name: read_table(spark, root, name)
-              for name in ("attackers", "sessions", "auth_attempts", "commands")}
     run = new_run_dir(spark, "merge", out_dir)
-    paths = merge_logs(spark, _lines(spark, root), stored, run)
+    paths = merge_logs(spark, _lines(spark, root), _stored_entities(spark, root), run)
     return spark.read.parquet(paths["sessions"])
 
 
+def audit_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Logins and commands of the log files against the stored ones, counted by kind and UTC day.
+
+    Each event counts once by the columns that tell it from others. Events that only the
+    files have are written as ``lost_logins`` and ``lost_commands``, ready to be stored.
+    """
+    run = new_run_dir(spark, "audit", out_dir)
+    valid = _staged_events(_lines(spark, root), run)
+    stored_commands = read_table(spark, root, "commands").select(
+        "session_id", "timestamp", en.command_key(F.col("input")).alias("prefix"), F.lit(None).cast("string").alias("input"))
+    keys = ["session_id", "timestamp", "username", "password", "is_success"]
+    kinds = [("login", en.dedupe_auth(ev.login_events(valid)), read_table(spark, root, "auth_attempts").select(*keys), keys),
+             ("command", en.dedupe_commands(ev.command_events(valid)), stored_commands, ["session_id", "timestamp", "prefix"])]
+    counts = []
+    for kind, logged, stored, key in kinds:
+        both = logged.withColumn("in_files", F.lit(True)).unionByName(stored.withColumn("in_files", F.lit(False)))
+        texts = [F.max(c).alias(c) for c in logged.columns if c not in key]
+        sides = both.groupBy(*key).agg(F.bool_or("in_files").alias("in_files"),
+                                       F.bool_or(~F.col("in_files")).alias("in_store"), *texts)
+        sides = spark.read.parquet(write_table(sides, run, f"compared_{kind}s"))
+        write_table(sides.where("in_files and not in_store").select(*logged.columns), run, f"lost_{kind}s")
+        counts.append(sides.groupBy(F.lit(kind).alias("kind"), F.to_date("timestamp").alias("day")).agg(
+            F.count_if(F.expr("in_files and in_store")).alias("in_both"),
+            F.count_if(F.expr("in_files and not in_store")).alias("only_in_files"),
+            F.count_if(F.expr("in_store and not in_files")).alias("only_in_store")))
+    return counts[0].unionByName(counts[1])
+
+
+#: The time by which each table is stored.
+EVENT_TIMES = {"sessions": "start_time", "auth_attempts": "timestamp", "commands": "timestamp"}
+
+
+def store_by_day(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store sessions, logins and commands by UTC day; returns the rows stored for each day."""
+    run = out_dir or new_run_dir(spark, "days")
+    counts = []
+    for name, time in EVENT_TIMES.items():
+        path = f"{run.rstrip('/')}/{name}.parquet"
+        store_days(read_table(spark, root, name), path, time)
+        counts.append(read_days(spark, path).groupBy(F.lit(name).alias("table_name"), "day")
+                      .agg(F.count(F.lit(1)).alias("stored_rows")))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 PURGED_NETWORKS = ("10.0.0.0/8", "192.168.0.0/16")
 
 

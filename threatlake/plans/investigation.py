@@ -1,4 +1,4 @@
-"""Investigations of what attackers did: break-ins and the hosts they fetched files from."""
+"""Investigations of what attackers did: break-ins, campaigns and the hosts they fetched files from."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.operators import events as ev
+from threatlake.operators.graph import connected_components
+from threatlake.session import ensure_checkpoint_dir
 from threatlake.sources.tables import read_table
 
 DOWNLOAD = "cowrie.session.file_download"
+#: Looks back at the scheme, so that a host right after another one's scheme counts too.
+HOST_IN_COMMAND = r"(?i)(?<=http://|https://)([a-z0-9.-]+)"
 
 
 def break_ins(spark: SparkSession, root: str) -> DataFrame:
@@ -57,3 +61,28 @@ def malware_sources(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.nullif("shasum", F.lit(""))).alias("samples"),
         F.count_distinct("src_ip").alias("addresses"),
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+
+
+def attack_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses whose commands name the same download hosts, directly or through other addresses.
+
+    Addresses and hosts are the two kinds of nodes of one graph, so a host that very many
+    addresses use costs one link for each of them, not one for each pair. A campaign has
+    the name of its least address.
+    """
+    ensure_checkpoint_dir(spark)
+    hosts = read_table(spark, root, "commands", ["session_id", "input"]).select(
+        "session_id", F.explode(F.expr(f"regexp_extract_all(input, r'{HOST_IN_COMMAND}', 1)")).alias("host"))
+    uses = (hosts.select("session_id", F.lower("host").alias("host")).distinct()
+            .join(read_table(spark, root, "sessions", ["session_id", "src_ip"]), "session_id")
+            .where("src_ip is not null").select("src_ip", "host").distinct().checkpoint())
+    address, host = F.concat(F.lit("a"), "src_ip"), F.concat(F.lit("h"), "host")  # addresses sort first
+    nodes = connected_components(uses.select(address.alias("a"), host.alias("b")))
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("node").startswith("a")).alias("campaign_addresses"),
+        F.count_if(F.col("node").startswith("h")).alias("campaign_hosts"))
+    return (uses.groupBy("src_ip").agg(F.count(F.lit(1)).alias("hosts_used"))
+            .join(nodes.withColumn("src_ip", F.expr("substring(node, 2)")).where(F.col("node").startswith("a")), "src_ip")
+            .join(sizes, "component")
+            .select("src_ip", F.expr("substring(component, 2)").alias("campaign"), "hosts_used",
+                    "campaign_addresses", "campaign_hosts"))

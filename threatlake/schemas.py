@@ -69,6 +69,10 @@ GEO_LOOKUPS = _struct(
     ("org", StringType()), ("as", StringType()),
 )
 
+# Responses of several lookup runs, with the time of each answer.
+GEO_LOOKUP_RUNS = StructType([GEO_LOOKUPS["query"], StructField("fetched_at", TimestampType(), True),
+                              *GEO_LOOKUPS.fields[1:]])
+
 COUNTRY_RANGES = _struct(("network", StringType()), ("country", StringType()))
 
 PREDICTIONS = _struct(
@@ -106,6 +110,7 @@ TABLE_SCHEMAS = {
     "commands": COMMANDS,
     "attacker_geolocation": ATTACKER_GEOLOCATION,
     "geo_lookups": GEO_LOOKUPS,
+    "geo_lookup_runs": GEO_LOOKUP_RUNS,
     "country_ranges": COUNTRY_RANGES,
     "predictions": PREDICTIONS,
 }

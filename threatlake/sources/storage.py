@@ -11,8 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatlake.session import shared_dir
+from threatlake.sources.tables import read_existing
 
 
 def new_run_dir(spark: SparkSession, kind: str, out_dir: str | None = None) -> str:
@@ -32,6 +34,42 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexist
     return path
 
 
+def store_days(df: DataFrame, path: str, time_column: str) -> None:
+    """Store rows under the UTC day of ``time_column``; a day stored before is replaced.
+
+    Each call adds a new version of the days that ``df`` has rows of and leaves all other
+    days alone. Files are never rewritten: ``read_days`` reads a day's newest version.
+    """
+    stored = _stored_days(df.sparkSession, path)
+    version = 1 + max((v for _, v in stored), default=0)
+    (df.withColumns({"day": F.to_date(time_column), "version": F.lit(version)})
+     .hint("rebalance", "day")  # a busy day is spread over several files
+     .write.mode("append").partitionBy("day", "version").parquet(path))
+
+
+def read_days(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Rows stored by day, with their ``day``; only files of the days from ``first`` to ``last`` are opened."""
+    newest: dict = {}
+    for day, version in _stored_days(spark, path, first, last):
+        newest[day] = max(version, newest.get(day, 0))
+    folders = [f"{path}/day={day or '__HIVE_DEFAULT_PARTITION__'}/version={v}" for day, v in newest.items()]
+    if not folders:
+        return spark.read.parquet(path).where(F.lit(False)).drop("version")
+    return spark.read.option("basePath", path).parquet(*folders).drop("version")
+
+
+def _stored_days(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> list:
+    """Days and versions there are at ``path``, read from folder names; one row for each."""
+    rows = read_existing(spark, path)
+    if rows is None:
+        return []
+    if first is not None:
+        rows = rows.where(F.col("day") >= F.to_date(F.lit(first)))
+    if last is not None:
+        rows = rows.where(F.col("day") <= F.to_date(F.lit(last)))
+    return [(r.day, r.version) for r in rows.select("day", "version").distinct().collect()]
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Add rows as new part files; stored part files are never rewritten."""
     df.write.mode("append").parquet(path)
