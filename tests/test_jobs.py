@@ -8,7 +8,9 @@ import pytest
 from tests.conftest import data_dir
 from threatlake.operators import events as ev
 from threatlake.operators import features as ft
-from threatlake.plans import forecasting, geolocation, investigation
+from threatlake.operators import predictions as pr
+from threatlake.plans import forecasting, geolocation, ingest, investigation, refresh
+from threatlake.sources.storage import read_days, store_days
 from threatlake.sources.tables import read_table
 from threatlake.streaming import ingest as st
 
@@ -79,3 +81,62 @@ def test_malware_sources_match_plain_code(spark):
                 hosts.setdefault(url.split("/")[2].split(":")[0].lower(), set()).add(event["src_ip"])
     found = {r.host: r.addresses for r in investigation.malware_sources(spark, root).collect()}
     assert set(found) <= set(hosts) and all(found[h] <= len(hosts[h]) for h in found) and found
+
+
+def test_second_merge_adds_nothing(spark, scratch):
+    root = data_dir("sf0.001")
+    stored, lines = ingest.stored_entities(spark, root), read_table(spark, root, "honeypot_lines")
+    first = ingest.merge_logs(spark, lines, stored, f"{scratch}/1")
+    merged = ingest.merged_tables(spark, stored, first)
+    assert spark.read.parquet(first["new_auth_attempts"]).count() > 0
+    second = ingest.merge_logs(spark, lines, merged, f"{scratch}/2")
+    assert all(spark.read.parquet(second[f"new_{t}"]).isEmpty() for t in ("auth_attempts", "commands"))
+    for name in ("attackers", "sessions"):
+        again = spark.read.parquet(second[name])
+        assert again.exceptAll(merged[name]).isEmpty() and merged[name].exceptAll(again).isEmpty()
+    for name, key in (("auth_attempts", "attempt_id"), ("commands", "cmd_id")):
+        assert merged[name].select(key).distinct().count() == merged[name].count()
+
+
+def test_lines_are_counted_while_they_are_staged(spark, scratch):
+    lines = read_table(spark, data_dir("sf0.001"), "honeypot_lines")
+    paths = ingest.backfill(spark, lines, None, scratch)
+    assert set(spark.read.parquet(paths["ingest_counts"]).collect()) == set(ev.ingest_counts(lines).collect())
+
+
+def test_storing_a_day_again_replaces_that_day_only(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "at string, x int").selectExpr("cast(at as timestamp) at", "x")
+
+    path = f"{scratch}/t.parquet"
+    store_days(rows(("2026-10-01 01:00:00", 1), ("2026-10-01 23:59:59", 1), ("2026-10-02 00:00:00", 2), (None, 9)), path, "at")
+    store_days(rows(("2026-10-02 05:00:00", 3), ("2026-10-02 05:00:00", 3)), path, "at")
+    assert sorted(r.x for r in read_days(spark, path).collect()) == [1, 1, 3, 3, 9]
+    part = read_days(spark, path, "2026-10-02", "2026-10-05")
+    assert [r.x for r in part.collect()] == [3, 3]
+    assert all("day=2026-10-02/version=2" in f for f in part.inputFiles())
+    assert read_days(spark, path, "2027-01-01").isEmpty()
+
+
+def test_one_reader_serves_both_prediction_layouts(spark):
+    table = read_table(spark, data_dir("sf0.001"), "predictions")
+    served = pr.read_predictions(table, 30).collect()
+    assert [r.position for r in served] == list(range(1, 25)) == [r.horizon_hours for r in served]
+    assert len({r.forecast_run_id for r in served}) == 1
+    legacy = pr.read_predictions(table.select("prediction_id", "hour_target", "predicted_volume", "created_at"), 5)
+    expected = sorted(((r.hour_target, r.prediction_id) for r in table.collect()), reverse=True)[:5]
+    assert [(r.target_time, r.prediction_id) for r in legacy.orderBy("position").collect()] == expected
+    assert legacy.columns == list(served[0].asDict()) and legacy.where("note is not null").isEmpty()
+
+
+def test_daily_refresh_agrees_with_its_parts(spark, scratch):
+    root = data_dir("sf0.001")
+    found = {r.src_ip: r for r in refresh.daily_refresh(spark, root, out_dir=scratch).collect()}
+    seen = {r.src_ip: (r.first_seen, r.last_seen) for r in ingest.attacker_last_seen(spark, root).collect()}
+    assert {k: (r.first_seen, r.last_seen) for k, r in found.items()} == seen
+    stored = {r.src_ip: r for r in geolocation.geolocate_attackers(spark, root).collect()}
+    assert all((found[k].country, found[k].isp) == (r.country, r.isp) for k, r in stored.items())
+    groups = {r.cluster_group for r in stored.values()} - {None, -1}
+    assert {r.cluster_group for r in found.values()} - {None, -1} <= groups
+    run = spark.read.parquet(f"{scratch}/refresh/*/predictions.parquet").where("created_at = timestamp'2026-10-31'")
+    assert run.count() == 24

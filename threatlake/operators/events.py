@@ -8,7 +8,7 @@ that are not JSON objects from objects with missing keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threatlake.functions.rounding import to_int_half_away
@@ -52,15 +52,20 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def parse_events(lines: DataFrame, counted: Observation | None = None) -> DataFrame:
     """One row per line that is a JSON object, fields as text.
 
     Strings are decoded (escapes resolved), numbers keep their JSON text,
     absent keys and JSON null are NULL. ``has_duration`` says whether a
     ``duration`` key was present, which decides between 0 and NULL later;
     the second look at the line is made only for closes without a value.
+    ``counted`` takes the counts of ``ingest_counts``, skipped lines among them,
+    while an action reads the lines.
     """
-    decoded = decode_lines(lines).filter("is_object")
+    decoded = decode_lines(lines)
+    if counted is not None:
+        decoded = decoded.observe(counted, *_line_counts())
+    decoded = decoded.filter("is_object")
     has_duration = F.when(
         F.col("duration").isNotNull(), F.lit(True)
     ).when(
@@ -71,16 +76,11 @@ def parse_events(lines: DataFrame) -> DataFrame:
                           has_duration.alias("has_duration"))
 
 
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not JSON objects: truncated, blank, arrays, scalars."""
-    return decode_lines(lines).filter(~F.col("is_object")).select("file_name", "line_no", "line")
-
-
 def _filled(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def is_valid(df: DataFrame) -> Column:
+def is_valid() -> Column:
     return (_filled("eventid") & _filled("session") & _filled("src_ip") & _filled("timestamp")
             & event_time(F.col("timestamp")).isNotNull())
 
@@ -116,15 +116,8 @@ def valid_events(events: DataFrame) -> DataFrame:
     ).withColumn("route", route_of(F.col("eventid")))
 
 
-def event_order() -> Column:
-    """Total order of events: time, sensor, file (rotated by name, active last), line."""
-    return F.struct(F.col("ts").alias("o_ts"), F.col("sensor").alias("o_sensor"),
-                    F.col("is_active").alias("o_active"), F.col("base_name").alias("o_base"),
-                    F.col("line_no").alias("o_line"))
-
-
-def events_from_lines(lines: DataFrame) -> DataFrame:
-    return valid_events(parse_events(lines))
+def events_from_lines(lines: DataFrame, counted: Observation | None = None) -> DataFrame:
+    return valid_events(parse_events(lines, counted))
 
 
 def login_events(valid: DataFrame) -> DataFrame:
@@ -175,23 +168,19 @@ def event_times(lines: DataFrame) -> DataFrame:
         event_time(F.col("timestamp")).alias("ts"))
 
 
+def _line_counts() -> list[Column]:
+    """Counts over decoded lines: all, skipped, invalid, and valid ones per route."""
+    object_, valid, route = F.col("is_object"), is_valid(), route_of(F.col("eventid"))
+    return [F.count(F.lit(1)).alias("lines"), F.count_if(~object_).alias("skipped"),
+            F.count_if(object_ & ~valid).alias("invalid"),
+            *[F.count_if(object_ & valid & (route == r)).alias(r) for r in (*ROUTES, "other")]]
+
+
 def ingest_counts(lines: DataFrame) -> DataFrame:
     """Lines read, skipped, invalid, and valid events per route, in one pass.
 
     A single global aggregate of conditional counts (partial per task, one
     tiny final merge), then unpivoted so every category is present.
     """
-    decoded = decode_lines(lines)
-    valid = is_valid(decoded)
-    route = route_of(F.col("eventid"))
-    obj = F.col("is_object")
-    counts = decoded.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~obj).alias("skipped"),
-        F.count_if(obj & ~valid).alias("invalid"),
-        *[F.count_if(obj & valid & (route == r)).alias(r) for r in ROUTES + ("other",)],
-    )
-    names = ["lines", "skipped", "invalid", *ROUTES, "other"]
-    stack = "stack(%d, %s) as (category, n)" % (
-        len(names), ", ".join(f"'{n}', `{n}`" for n in names))
-    return counts.selectExpr(stack).select("category", F.col("n").cast("bigint").alias("n"))
+    counts = decode_lines(lines).agg(*_line_counts())
+    return counts.unpivot([], counts.columns, "category", "n")

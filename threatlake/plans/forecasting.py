@@ -160,7 +160,13 @@ def forecast_hourly(spark: SparkSession, root: str, as_of=AS_OF,
                     created_at=settings.FORECAST_CREATED_AT, model="ar",
                     out_dir: str | None = None) -> DataFrame:
     """The whole forecasting job: series, model choice, bounds, risk, one appended run."""
-    result = fc.forecast(_auth(spark, root), as_of, H, model=model,
+    return append_forecast(spark, root, _auth(spark, root), as_of, created_at, model, out_dir)
+
+
+def append_forecast(spark: SparkSession, root: str, logins: DataFrame, as_of, created_at,
+                    model="ar", out_dir: str | None = None) -> DataFrame:
+    """Forecast the volume of ``logins`` and append it as one run; returns the appended rows."""
+    result = fc.forecast(logins, as_of, H, model=model,
                          length=settings.SEQUENCE_LENGTH, min_points=settings.MIN_SEQUENCE_POINTS)
     first = result.select("model_name", "note").limit(1).collect()
     model_name, note = (first[0]["model_name"], first[0]["note"]) if first else (fc.BASELINE_MODEL, "")

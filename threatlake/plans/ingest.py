@@ -7,7 +7,7 @@ and never rewrite what they read, so a rerun adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.functions import ipaddr
@@ -15,7 +15,7 @@ from threatlake.operators import entities as en
 from threatlake.operators import events as ev
 from threatlake.sources.logs import log_line_order as _line_order
 from threatlake.sources.storage import new_run_dir, read_days, store_days, write_table
-from threatlake.sources.tables import read_table
+from threatlake.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +109,12 @@ def _staged_events(lines: DataFrame, out_dir: str) -> DataFrame:
 
     Every entity table is built from this typed copy, so the JSON is decoded
     a single time, and a lost executor re-reads Parquet instead of replaying
-    the parse.
+    the parse. Lines are counted on the way (``ingest_counts`` table).
     """
-    path = write_table(ev.events_from_lines(lines), out_dir, "valid_events")
-    return lines.sparkSession.read.parquet(path)
+    spark, counted = lines.sparkSession, Observation("lines")
+    path = write_table(ev.events_from_lines(lines, counted), out_dir, "valid_events")
+    write_table(spark.createDataFrame(list(counted.get.items()), "category string, n bigint"), out_dir, "ingest_counts")
+    return spark.read.parquet(path)
 
 
 def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame | None,
@@ -124,8 +126,7 @@ def backfill(spark: SparkSession, lines: DataFrame, country_ranges: DataFrame |
     order. The same lines always give the same tables.
     """
     valid = _staged_events(lines, out_dir)
-    counts = write_table(ev.ingest_counts(lines), out_dir, "ingest_counts")
-    return {"ingest_counts": counts} | write_entities(
+    return {"ingest_counts": table_path(out_dir, "ingest_counts")} | write_entities(
         en.build_attackers(valid, country_ranges), en.build_sessions(valid),
         en.dedupe_auth(ev.login_events(valid)), en.dedupe_commands(ev.command_events(valid)), out_dir)
 
@@ -192,14 +193,14 @@ def merged_tables(spark: SparkSession, stored: dict, paths: dict) -> dict:
         name: stored[name].unionByName(spark.read.parquet(paths[f"new_{name}"])) for name in ("auth_attempts", "commands")}
 
 
-def _stored_entities(spark: SparkSession, root: str) -> dict:
+def stored_entities(spark: SparkSession, root: str) -> dict:
     return {name: read_table(spark, root, name) for name in ("attackers", "sessions", "auth_attempts", "commands")}
 
 
 def log_batch_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the on-disk logs into the stored tables; returns the merged sessions."""
     run = new_run_dir(spark, "merge", out_dir)
-    paths = merge_logs(spark, _lines(spark, root), _stored_entities(spark, root), run)
+    paths = merge_logs(spark, _lines(spark, root), stored_entities(spark, root), run)
     return spark.read.parquet(paths["sessions"])
 
 

@@ -5,7 +5,6 @@ column never changes a job's output types.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DecimalType,
     DoubleType,
@@ -31,7 +30,6 @@ LINES = _struct(("file_name", StringType()), ("line_no", LongType()), ("line", S
 # Decoded event fields, every value kept as text.
 EVENT_FIELDS = ("eventid", "session", "src_ip", "timestamp", "username",
                 "password", "input", "duration")
-RAW_EVENT = _struct(*[(name, StringType()) for name in EVENT_FIELDS])
 
 ATTACKERS = _struct(
     ("src_ip", StringType()), ("country", StringType()), ("isp", StringType()),
@@ -83,11 +81,6 @@ PREDICTIONS = _struct(
     ("risk_level", StringType()), ("note", StringType()), ("created_at", TimestampType()),
 )
 
-LEGACY_PREDICTIONS = _struct(
-    ("prediction_id", LongType()), ("hour_target", TimestampType()),
-    ("predicted_volume", IntegerType()), ("created_at", TimestampType()),
-)
-
 FEATURE_COLUMNS = ("total_sessions", "success_rate", "total_duration", "total_commands",
                    "attack_frequency", "night_activity_ratio")
 
@@ -97,11 +90,6 @@ FEATURES = _struct(
     ("attack_frequency", DoubleType()), ("night_activity_ratio", DoubleType()),
 )
 
-HOURLY = _struct(("hour", TimestampType()), ("attack_volume", LongType()))
-
-LAG_WINDOW = _struct(("target_hour", TimestampType()), ("inputs", ArrayType(LongType())),
-                     ("target", LongType()))
-
 TABLE_SCHEMAS = {
     "honeypot_lines": LINES,
     "attackers": ATTACKERS,

@@ -12,6 +12,7 @@ REPORT_AS_OF = "2026-10-21 00:00:00"
 FORECAST_AS_OF = "2026-10-20 23:30:00"
 FORECAST_CREATED_AT = "2026-10-21 00:00:00"
 LOOKUPS_AS_OF = "2026-10-28 00:00:00"
+REFRESH_AS_OF = "2026-10-31 00:00:00"
 REPORT_RANGE = ("2026-10-14 00:00:00", "2026-10-21 00:00:00")
 
 ACTIVE_WINDOW_MINUTES = 60
