@@ -23,6 +23,7 @@ import unicodedata
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from threatlake.llm.arrow import with_columns
 
@@ -54,6 +55,7 @@ class BytePairCodec(dict):
 
     def __init__(self, spec: str, remembered: int = 400_000):
         super().__init__()
+        self.spec = spec
         parts = json.loads(spec)
         model = parts["model"]
         self.vocab = model["vocab"]
@@ -70,13 +72,27 @@ class BytePairCodec(dict):
             text = chunk.lower()
         else:  # letter by letter: a whole word's lower case would give a last sigma its own form
             text = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
-        words = (text,) if text.isascii() and text.isalpha() else WORDS.findall(text)
+        if text.isascii():
+            words = (text,) if text.isalpha() else WORDS.findall(text)
+        elif "Cn" in map(unicodedata.category, text):
+            words = self.library_words(chunk)
+        else:
+            words = WORDS.findall(text)
         found = b"".join([self.words.get(w) or self.word(w) for w in words])
         if len(self) >= self.remembered:
             self.clear()
         self[chunk] = found
         return found
 
+    def library_words(self, chunk: str) -> list[str]:
+        """Words by the library itself, for characters that only some Unicode versions know."""
+        text = self.library.normalizer.normalize_str(chunk)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.spec)
+
     def word(self, word: str) -> bytes:
         ids = self.word_ids(word)
         if len(self.words) >= self.remembered:
