@@ -26,3 +26,18 @@ def test_links_match_brute_force(spark):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in found.items() if i >= 1000)
     assert len(found) == len(rows)
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_close_clusters_larger_than_a_beam_are_linked():
+    draw = np.random.default_rng(3)
+    first, second = np.eye(32)[0], np.eye(32)[0] * 0.93 + np.eye(32)[1] * (1 - 0.93 ** 2) ** 0.5
+    close = np.repeat([first, second], 150, axis=0) + draw.normal(size=(300, 32)) * 0.005
+    at = embeddings.unit(np.concatenate([draw.normal(size=(100, 32)), close]))
+    world = embeddings.SmallWorld(at.astype(np.float32))
+    nodes = at[world.order]
+    expected = at @ nodes.T >= embeddings.LINKED_FROM
+    found = np.zeros_like(expected)
+    for query, inside, links in world.linked(at, nodes, world.groups(embeddings.LINKED_FROM), embeddings.LINKED_FROM):
+        found[np.ix_(query, inside)] = links
+    assert expected[100:250].sum() > 150 * 200
+    assert (found == expected).all()

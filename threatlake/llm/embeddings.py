@@ -4,7 +4,9 @@ Distinct vectors are dealt to shards. Each shard's vectors form a hierarchical n
 small-world graph: every layer holds a random part of the one below, a node links to
 close nodes that lie in different directions, and a search walks from the top layer down
 towards its query with a beam of best nodes. Every vector searches every shard. Beams
-are widened while an audit against brute force finds too few of the links. Cosines are verified in double precision.
+are widened while an audit against brute force finds too few of the links, and a query
+whose whole beam is linked is compared with the whole shard. Cosines are verified in
+double precision.
 
 A shard also knows which of its own vectors are linked. A search that meets one of such
 a group compares the query with the whole group, and reports one link and a count, not
@@ -28,9 +30,11 @@ SHARDS = 6
 LINKED_FROM = 0.9
 NEIGHBOURS = 16
 BEAM = 48
-AUDITED = 48
+AUDITED = 200
 RECALL = 0.97
 BLOCK = 512
+#: Queries compared with a whole graph at a time.
+COMPARED = 64
 #: More than single precision can be off by.
 SLACK = 1e-5
 #: Vectors that one task searches for in one shard.
@@ -135,29 +139,50 @@ class SmallWorld:
             label = label[label]
         return label
 
+    def _near(self, count: int, threshold: float) -> np.ndarray:
+        """Places around vectors drawn from the graph, nearly all close enough to be linked with theirs."""
+        draw = np.random.default_rng(2)
+        chosen = self.vectors[draw.integers(len(self.vectors), size=count)]
+        reach = draw.uniform(0, np.sqrt(max(0.0, 1 - threshold ** 2)), (count, 1))
+        return unit(chosen + reach * unit(draw.normal(size=chosen.shape))).astype(np.float32)
+
     def linked(self, precise: np.ndarray, nodes: np.ndarray, group: np.ndarray, threshold: float) -> Iterator[tuple]:
         """(query numbers, members, links) for each group that queries have links into.
 
         ``precise`` and ``nodes`` are the queries and this graph's vectors in double precision.
         ``links`` is a table of flags, exact in double precision. Searches find the groups;
-        a query is then compared with all members of the groups it met. Beams widen until
-        that gives an audited sample its links, as brute force finds them.
+        a query is then compared with all members of the groups it met. A search whose whole
+        beam is linked may have left out more, so such a query is compared with all vectors.
+        Beams widen until searches from places near this graph's vectors find their links.
         """
         queries = precise.astype(np.float32)
-        members = np.split(np.argsort(group, kind="stable"), np.unique(np.sort(group), return_index=True)[1][1:])
+        order = np.argsort(group, kind="stable")
+        starts = np.unique(group[order], return_index=True)[1]
+        members, grouped = np.split(order, starts[1:]), self.vectors[order]
         number = np.unique(group, return_inverse=True)[1]
 
+        def compared(some: np.ndarray) -> np.ndarray:
+            """The groups that queries are linked with, by comparing them with every vector."""
+            hits = [np.zeros((2, 0), np.int64)]
+            for k in range(0, len(some), COMPARED):
+                best = np.maximum.reduceat(some[k:k + COMPARED] @ grouped.T, starts, axis=1)
+                hits.append(np.stack(np.nonzero(best >= threshold - SLACK)) + [[k], [0]])
+            return np.concatenate(hits, axis=1)
+
         def met(some: np.ndarray, beam: int) -> np.ndarray:
             nodes, likeness = self.search(some, beam)
-            query, place = np.nonzero((likeness >= threshold - SLACK) & (nodes >= 0))
-            return np.unique(np.stack([query, number[nodes[query, place]]]), axis=1)
+            last = likeness.min(axis=1)
+            open_ = (last >= threshold - SLACK) | (last == -np.inf)
+            query, place = np.nonzero((likeness >= threshold - SLACK) & ~open_[:, None])
+            rest = compared(some[open_])
+            rest[0] = np.flatnonzero(open_)[rest[0]]
+            return np.concatenate([np.unique(np.stack([query, number[nodes[query, place]]]), axis=1), rest], axis=1)
 
-        sample, beam = queries[:AUDITED], min(BEAM, len(self.vectors))
-        query, node = np.nonzero(sample @ self.vectors.T >= threshold)
-        truth = query * len(members) + number[node]
+        sample, beam = self._near(AUDITED, threshold), min(BEAM, len(self.vectors))
+        truth = compared(sample) * [[len(members)], [1]]
         while beam < len(self.vectors):
-            found = met(sample, beam)
-            if np.isin(truth, found[0] * len(members) + found[1]).sum() >= RECALL * len(truth):
+            found = met(sample, beam) * [[len(members)], [1]]
+            if np.isin(truth.sum(axis=0), found.sum(axis=0)).sum() >= RECALL * truth.shape[1]:
                 break
             beam = min(2 * beam, len(self.vectors))
         hits = [met(queries[k:k + BLOCK], beam) + [[k], [0]] for k in range(0, len(queries), BLOCK)]
