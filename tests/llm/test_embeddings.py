@@ -41,3 +41,18 @@ def test_close_clusters_larger_than_a_beam_are_linked():
         found[np.ix_(query, inside)] = links
     assert expected[100:250].sum() > 150 * 200
     assert (found == expected).all()
+
+
+def test_graphs_stay_small_however_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "GRAPH_NUMBERS", 400)
+    draw = np.random.default_rng(5)
+    at = draw.normal(size=(600, 8))
+    at[300:] = at[:300] + draw.normal(size=(300, 8)) * 0.01
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(at)], "vec_id bigint, embedding array<double>")
+    distinct = frame.selectExpr("vec_id AS node", "embedding AS at", "size(embedding) AS width")
+    sizes = [r["count"] for r in embeddings.deal(distinct, 2).groupBy("width", "shard").count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 100
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(frame, shards=2).collect()}
+    units = embeddings.unit(at)
+    expected = (units @ units.T >= embeddings.LINKED_FROM).sum(axis=1) - 1
+    assert np.mean([found[i] == expected[i] for i in range(len(at))]) > 0.97

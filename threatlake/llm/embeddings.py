@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found with small-world graphs.
 
-Distinct vectors are dealt to shards. Each shard's vectors form a hierarchical navigable
+Distinct vectors are dealt to shards, more of them the more vectors there are. Each shard's vectors form a hierarchical navigable
 small-world graph: every layer holds a random part of the one below, a node links to
 close nodes that lie in different directions, and a search walks from the top layer down
 towards its query with a beam of best nodes. Every vector searches every shard. Beams
@@ -20,13 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.graph import connected_components
 from threatlake.session import ensure_checkpoint_dir
 
+#: Fewest shards for the vectors of one length.
 SHARDS = 6
+#: Numbers in the vectors of one graph, about; it has to fit into a task's memory and one cell.
+GRAPH_NUMBERS = 4_000_000
 LINKED_FROM = 0.9
 NEIGHBOURS = 16
 BEAM = 48
@@ -202,6 +206,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def deal(distinct: DataFrame, fewest: int) -> DataFrame:
+    """``distinct`` with ``shards``, how many there are for vectors of its ``width``, and its own ``shard``."""
+    needed = F.ceil(F.count(F.lit(1)) * F.col("width") / F.lit(GRAPH_NUMBERS))
+    sizes = distinct.groupBy("width").agg(F.greatest(F.lit(fewest), needed).cast("int").alias("shards"))
+    return (distinct.join(F.broadcast(sizes), "width")  # one row for each length of vectors
+            .withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int")))
+
+
+def numbers(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
 def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str = "embedding",
                     threshold: float = LINKED_FROM, shards: int = SHARDS) -> DataFrame:
     """``(row_id, n_links, component_id, kept)`` for each vector.
@@ -210,7 +227,8 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
     linked directly, ``component_id`` is the smallest id reachable by links and ``kept`` is
     true where that is the vector's own. Vectors that are null, empty or zero or hold a null
     or non-finite number are linked with nothing, nor are vectors of different lengths.
-    Ids are whole numbers. More shards make smaller graphs, and more searches.
+    Ids are whole numbers. There are at least ``shards`` shards, and more where graphs would
+    get too large. More shards make smaller graphs, and more searches.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -220,11 +238,11 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
     usable = F.coalesce(usable, F.lit(False))
     distinct = (rows.where(usable).groupBy("at").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
                 .withColumn("width", F.size("at")).checkpoint())
+    dealt = deal(distinct, shards)
     blocks = 1 + distinct.count() // TASK_QUERIES
 
     def build(table: pa.Table) -> pa.Table:
-        at = np.array(table["at"].to_pylist())
-        precise = unit(at)
+        precise = unit(numbers(table["at"]))
         world = SmallWorld(precise.astype(np.float32))
         nodes, copies = (table[c].to_numpy()[world.order] for c in ("node", "copies"))
         kept = pickle.dumps((world, precise[world.order], world.groups(threshold), nodes, copies))
@@ -235,7 +253,7 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
         if graph.num_rows and asked.num_rows:
             world, precise, group, nodes, copies = pickle.loads(graph["graph"][0].as_py())
             ids = asked["node"].to_numpy()
-            queries = unit(np.array(asked["at"].to_pylist()))
+            queries = unit(numbers(asked["at"]))
             for query, inside, links in world.linked(queries, precise, group, threshold):
                 links = links & (ids[query][:, None] != nodes[inside])
                 count = links @ copies[inside]
@@ -245,11 +263,11 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
         return pa.table({"node": node, "other": other, "links": count})
 
     keys = ["width", "shard", "block"]
-    graphs = (distinct.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-              .groupBy("width", "shard").applyInArrow(build, "width int, shard int, graph binary").checkpoint()
+    graphs = (dealt.drop("shards").groupBy("width", "shard").applyInArrow(build, "width int, shard int, graph binary").checkpoint()
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (distinct.drop("copies").withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    asked = (dealt.drop("copies", "shard")
+             .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).cast("int"))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards"))
     found = (graphs.groupBy(*keys).cogroup(asked.groupBy(*keys))
              .applyInArrow(search, "node bigint, other bigint, links bigint").checkpoint())
     groups = connected_components(found, "node", "other")
