@@ -51,3 +51,10 @@ def test_field_adds_looser_forms_and_spares_plain_numbers(spark):
     assert clean[900] is None and clean[901] == ""
     assert all("555-" not in t and "@" not in t for t in clean.values() if t)
     assert pii.find_spans(frame.limit(0), np.zeros_like(weights)).count() == 0
+
+
+def test_every_place_in_a_long_list_is_looked_at(spark):
+    weights = pii.fit(spark.createDataFrame([*rows()], "doc_id bigint, text string"))
+    numbers = [f"(212) 555-{k:04}" for k in range(1000, 1600)]  # made up for the test
+    text = " or ".join(numbers)
+    assert [text[a:b] for _, a, b, _ in pii.find(text, weights)] == numbers

@@ -12,7 +12,6 @@ case; the field adds what is written otherwise.
 
 from __future__ import annotations
 
-import itertools
 import random
 import re
 from collections.abc import Iterable, Iterator
@@ -28,6 +27,10 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start bigint, end bigint, strict boolean>>"
 #: Tokens that one span may have.
 LONGEST = 14
+#: Characters that one span may have; an email address has up to 320.
+WIDEST = 2000
+#: Tokens whose candidates are scored together.
+SCORED = 500
 #: Characters looked at on either side of a digit group or an @ sign.
 AROUND = 24
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -86,43 +89,71 @@ def describe(text: str, start: int, end: int) -> list[bool]:
     ]
 
 
+def candidates(text: str, tokens: list[tuple[int, int]], first: int, last: int) -> list[tuple[int, int]]:
+    """(first token, token after the last) of all candidates whose last token is in a range."""
+    found = []
+    for j in range(first, min(last, len(tokens))):
+        end = tokens[j][1]
+        if not text[end - 1].isalnum():
+            continue
+        marked, own = False, []
+        for i in range(j, max(-1, j - LONGEST), -1):
+            start = tokens[i][0]
+            if end - start > WIDEST:
+                break
+            marked = marked or any(c.isdecimal() or c == "@" for c in text[start:tokens[i][1]])
+            if marked and (text[start].isalnum() or text[start] in "+("):
+                own.append((i, j + 1))
+        found += own[::-1]
+    return found
+
+
+def best(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """The highest-scoring spans that don't overlap, with their kinds.
+
+    Candidates are scored some tokens at a time, to bound memory; the choice is made over
+    the whole text, so no place in it is a border.
+    """
+    tokens = [t.span() for t in TOKEN.finditer(text)]
+    value, last = [0.0] * (len(tokens) + 1), [(-1, 0)] * (len(tokens) + 1)
+    done = 0
+    for first in range(0, len(tokens), SCORED):
+        spans = candidates(text, tokens, first, first + SCORED)
+        if spans:
+            scores = np.array([describe(text, tokens[i][0], tokens[j - 1][1]) for i, j in spans], float) @ weights
+            kind, top = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
+        for number, (i, j) in enumerate(spans):
+            while done < j:
+                done += 1
+                value[done] = value[done - 1]
+            if (total := value[i] + top[number]) > value[j]:
+                value[j], last[j] = total, (i, kind[number])
+        while done < min(first + SCORED, len(tokens)):
+            done += 1
+            value[done] = value[done - 1]
+    found, j = [], len(tokens)
+    while j > 0:
+        i, kind_number = last[j]
+        if i < 0:
+            j -= 1
+            continue
+        found.append((KINDS[kind_number], tokens[i][0], tokens[j - 1][1]))
+        j = i
+    return found[::-1]
+
+
 class Lattice:
     """The tokens of a window of text and all candidates between them."""
 
     def __init__(self, text: str):
-        tokens = list(TOKEN.finditer(text))
-        self.edges = [0, *(t.end() for t in tokens)]
-        opens = [t[0][0].isalnum() or t[0] in "+(" for t in tokens]
-        self.spans = [(i, j + 1) for i, j in itertools.product(range(len(tokens)), repeat=2)
-                      if i <= j < i + LONGEST and opens[i] and tokens[j][0][-1].isalnum()
-                      and any(c.isdecimal() or c == "@" for c in text[tokens[i].start():tokens[j].end()])]
+        tokens = [t.span() for t in TOKEN.finditer(text)]
+        self.edges = [0, *(end for _, end in tokens)]
+        self.spans = candidates(text, tokens, 0, len(tokens))
         self.features = np.array([describe(text, self.edges[i], self.edges[j]) for i, j in self.spans], float)
         self.ending: list[list[int]] = [[] for _ in self.edges]
         for number, (_, j) in enumerate(self.spans):
             self.ending[j].append(number)
 
-    def best(self, weights: np.ndarray) -> list[tuple[str, int, int]]:
-        """The highest-scoring spans that don't overlap, with their kinds."""
-        if not self.spans:
-            return []
-        scores = self.features @ weights
-        kind, top = scores.argmax(axis=1), scores.max(axis=1)
-        value, last = [0.0] * len(self.edges), [-1] * len(self.edges)
-        for j in range(1, len(self.edges)):
-            value[j] = value[j - 1]
-            for number in self.ending[j]:
-                if (total := value[self.spans[number][0]] + top[number]) > value[j]:
-                    value[j], last[j] = total, number
-        found, j = [], len(self.edges) - 1
-        while j > 0:
-            if last[j] < 0:
-                j -= 1
-                continue
-            i, end = self.spans[last[j]]
-            found.append((KINDS[kind[last[j]]], self.edges[i], self.edges[end]))
-            j = i
-        return found[::-1]
-
     def gradient(self, weights: np.ndarray, truth: list[tuple[str, int, int]]) -> np.ndarray:
         """Of the log-likelihood of the true spans, over all ways to divide the tokens."""
         scores, size = self.features @ weights, len(self.edges)
@@ -224,13 +255,13 @@ def loose_phones(text: str) -> list[tuple[str, int, int]]:
 def find(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
     """All spans of a whole text by kind and start; true for those of the strict patterns."""
     spans = [(*span, True) for span in strict_spans(text)]
-    taken = sorted((start, end) for _, start, end, _ in spans)
+    taken, near = sorted((start, end) for _, start, end, _ in spans), 0
     for start, end in windows(text):
-        for at in range(start, end, 2000):  # a long run of digits is looked at piece by piece
-            window = text[at:min(end, at + 2000)]
-            for kind, a, b in Lattice(window).best(weights):
-                if not any(s < at + b and at + a < e for s, e in taken):
-                    spans.append((kind, at + a, at + b, False))
+        for kind, a, b in best(text[start:end], weights):
+            while near < len(taken) and taken[near][1] <= start + a:
+                near += 1
+            if near == len(taken) or taken[near][0] >= start + b:
+                spans.append((kind, start + a, start + b, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
