@@ -58,3 +58,11 @@ def test_every_place_in_a_long_list_is_looked_at(spark):
     numbers = [f"(212) 555-{k:04}" for k in range(1000, 1600)]  # made up for the test
     text = " or ".join(numbers)
     assert [text[a:b] for _, a, b, _ in pii.find(text, weights)] == numbers
+
+
+def test_numbers_in_pairs_are_found(spark):
+    texts = [(k, text + " more" * (k % 60)) for k, text in rows()]  # the length decides how a number is rewritten
+    weights = pii.fit(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    for number in ("06 12 34 56 78", "55-12-34-56"):  # made up for the test
+        assert pii.find(f"please call {number} now", weights) == [("phone", 12, 12 + len(number), False)]
+    assert pii.find("between 10 and 12 of 34 parts, 5 or 6 at a time", weights) == []

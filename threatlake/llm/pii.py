@@ -38,10 +38,14 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-SIGNAL = re.compile(r"[0-9]{3,}|[0-9]\.[0-9]|@")
+#: A phone number in groups of two digits.
+PAIRS = re.compile(r"[0-9]{2}(?:(?: [0-9]{2}){4}|(?:-[0-9]{2}){3,4})")
+#: Three digits in a row, parts of an address, or short groups that hold seven digits or more.
+SIGNAL = re.compile(r"[0-9]{3,}|[0-9](?:[ ()./-]{0,3}[0-9]){6,}|[0-9]\.[0-9]|@")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|[^\sA-Za-z0-9]")
 #: Looser ways to write a phone number that the strict pattern leaves out.
-LOOSE_PHONES = ("({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "({0}){1} {2}")
+LOOSE_PHONES = ("({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "({0}){1} {2}",
+                "{3} {4} {5} {6} {7}", "{3}-{4}-{5}-{6}-{7}", "{4}-{5}-{6}-{7}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -86,6 +90,8 @@ def describe(text: str, start: int, end: int) -> list[bool]:
         13 <= len(digits) < 20, 13 <= len(digits) < 20 and passes_luhn(digits),
         len(pieces) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in pieces),
         groups == 1, groups in (3, 4), groups > 4, bool(re.search(r"[^A-Za-z0-9@ ().+_%-]|\s\s|\n", span)),
+        bool(PAIRS.fullmatch(span)) and not re.match("[ -]?[0-9]", after)
+        and not re.search("[0-9][ -]?$", text[max(0, start - 2):start]),
     ]
 
 
@@ -200,7 +206,8 @@ def examples(text: str, draw: random.Random) -> Iterator[tuple[str, list]]:
         if len(truth) == len(phones) == 1:
             _, a, b = phones[0]
             digits = only_digits(window[a:b])[-10:]
-            loose = draw.choice(LOOSE_PHONES).format(digits[:3], digits[3:6], digits[6:])
+            loose = draw.choice(LOOSE_PHONES).format(
+                digits[:3], digits[3:6], digits[6:], *(digits[k:k + 2] for k in range(0, 10, 2)))
             yield window[:a] + loose + window[b:], [("phone", a, a + len(loose))]
 
 
@@ -249,7 +256,8 @@ def fit(documents: DataFrame, text: str = "text", sample: int = 6_000, most: int
 def loose_phones(text: str) -> list[tuple[str, int, int]]:
     """The phone numbers that ``examples`` has rewritten."""
     return [("phone", *m.span()) for m in re.finditer(
-        r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9])", text)]
+        r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9])"
+        r"|(?<![0-9+.-])(?<![0-9] )" + PAIRS.pattern + "(?![ -]?[0-9])", text)]
 
 
 def find(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
