@@ -29,3 +29,12 @@ def test_phrases_and_notices(spark):
         assert (rows[i].n_words, base) == plain_places(text)
     notices = [i for i in rows if any(s.template >= len(licenses.PHRASES) for s in rows[i].found)]
     assert notices == [8] and licenses.scan(frame.limit(0)).count() == 0
+
+
+def test_documents_without_an_id(spark):
+    texts = ["under the MIT license", "nothing here", None, f"start {licenses.NOTICES[1][1]} end"]
+    frame = spark.createDataFrame([(None, t) for t in texts] + [(k, t) for k, t in enumerate(texts)],
+                                  "doc_id bigint, text string")
+    rows = licenses.scan(frame).collect()
+    without, with_id = (sorted(str((r.n_words, r.found)) for r in rows if (r.doc_id is None) == k) for k in (True, False))
+    assert without == with_id and sum("template" in r for r in without) == 2

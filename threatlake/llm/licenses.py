@@ -50,6 +50,19 @@ LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = 1
 FOUND = "array<struct<template int, start bigint, end bigint, likeness double>>"
 
 
+RUNS = [(tuple(words[k:k + RUN_WORDS]), number, k) for number, words in enumerate(TEMPLATES)
+        for k in range(len(words) - RUN_WORDS + 1)]
+
+
+def own_votes(words: list[str]) -> list[tuple[int, int]]:
+    """(template, diagonal) votes of one document's words."""
+    places: dict[tuple, list] = {}
+    for run, template, place in RUNS:
+        places.setdefault(run, []).append((template, place))
+    return sorted({(template, at - place) for at in range(len(words) - RUN_WORDS + 1)
+                   for template, place in places.get(tuple(words[at:at + RUN_WORDS]), ())})
+
+
 def verified(words: list[str], votes: list[tuple[int, int]]) -> list[dict]:
     """Spans of a document's words that match the templates for which (template, diagonal) votes were cast."""
     spans, held = [], None
@@ -83,7 +96,8 @@ def scan(documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> Da
 
     ``found`` lists template number, first word, end and likeness. Words are runs of
     digits, letters and non-ASCII signs with A-Z in lower case. Null and empty texts have
-    no words. Ids are whole numbers that occur once.
+    no words. Ids are whole numbers that occur once, or null; votes can't
+    be joined to documents without an id, so these are counted where the text is.
     """
     rows = documents.select(F.col(row_id).cast("bigint").alias("id"), F.col(text).alias("text"))
 
@@ -105,7 +119,7 @@ def scan(documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> Da
         list(zip(run.view(np.int64).tolist(), known.row[first].tolist(),
                  (first - begins[known.row[first]]).tolist(), strict=True)),
         "run bigint, template int, place bigint")
-    votes = (rows.mapInArrow(hashed, "id bigint, at bigint, run bigint")
+    votes = (rows.where("id IS NOT NULL").mapInArrow(hashed, "id bigint, at bigint, run bigint")
              .join(F.broadcast(places), "run")  # some 100 rows, fixed by the templates above
              .groupBy("id", "template", (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.count(F.lit(1)).alias("votes"))
@@ -115,8 +129,10 @@ def scan(documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> Da
         counts = np.bincount(find_words(part["text"], LETTERS).row, minlength=part.num_rows)
         found = []
         for at, cast in enumerate(part["votes"].to_pylist()):
-            words = [w.decode() for w in WORD.findall(part["text"][at].as_py().encode().lower())] if cast else []
-            found.append(verified(words, [(v["template"], v["diagonal"]) for v in cast or ()]))
+            alone = not part["id"][at].is_valid
+            text = part["text"][at].as_py() if cast or alone else None
+            words = [w.decode() for w in WORD.findall((text or "").encode().lower())]
+            found.append(verified(words, own_votes(words) if alone else [(v["template"], v["diagonal"]) for v in cast or ()]))
         kind = pa.struct([("template", pa.int32()), ("start", pa.int64()), ("end", pa.int64()),
                           ("likeness", pa.float64())])
         return [pa.array(counts), pa.array(found, pa.list_(kind))]
