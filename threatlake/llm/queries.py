@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlake.llm import bpe, embeddings, licenses, packing, pii, quality, simhash, toxicity
+from threatlake.llm import bpe, embeddings, exact, licenses, packing, pii, quality, simhash, toxicity
+from threatlake.sources.storage import new_run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +97,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(strict, kind) for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the one that stays of all with the same text, by a new digest index."""
+    copies = exact.deduplicate(table(spark, root, "documents"), new_run_dir(spark, "digests"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
