@@ -28,3 +28,10 @@ def test_log_folds_into_final_messages(spark):
     assert chat.read_back(rows[2].formatted) == [("", "")]
     assert chat.read_back(rows[None].formatted) == [("user", "x")] * 2
     assert chat.format_chats(frame.limit(0)).count() == 0
+
+
+def test_events_equal_but_for_their_kind_fold_alike_in_any_order(spark):
+    log = [(1, 0, "a", kind, "user", "hi") for kind in ("edit", "delta")]
+    schema = "conv_id bigint, seq bigint, message string, kind string, role string, text string"
+    texts = {chat.format_chats(spark.createDataFrame(rows, schema)).first().formatted for rows in (log, log[::-1])}
+    assert [chat.read_back(t) for t in texts] == [[("user", "hi")]]

@@ -79,8 +79,8 @@ def format_chats(events: DataFrame) -> DataFrame:
 
     ``events`` has ``conv_id``, ``seq``, ``message``, ``kind``, ``role`` and ``text``; more
     columns are ignored. ``loss_start`` and ``loss_end`` are arrays of places, in code
-    points, between which the loss counts. Events with equal ``seq`` go by message, role
-    and text, repeated rows stay, and rows without ``conv_id`` form one conversation. A
+    points, between which the loss counts. Events with equal ``seq`` go by message, role,
+    text and kind, repeated rows stay, and rows without ``conv_id`` form one conversation. A
     conversation is one row of the result, so its text must fit into a task's memory.
     """
     rows = events.select(F.col("conv_id").isNull().alias("lost"),
@@ -101,5 +101,5 @@ def format_chats(events: DataFrame) -> DataFrame:
                 ["conv_id", "formatted", "loss_start", "loss_end"])
 
     return (rows.repartition("lost", "conv_id")
-            .sortWithinPartitions("lost", "conv_id", "seq", "message", "role", "text")
+            .sortWithinPartitions("lost", "conv_id", "seq", "message", "role", "text", "kind")
             .mapInArrow(build, "conv_id bigint, formatted string, loss_start array<bigint>, loss_end array<bigint>"))

@@ -6,18 +6,21 @@ lexicons. Each of those is a chain of ever smaller random subsets, and a documen
 the smallest subset that it still has a term of, so a fingerprint keeps most of its
 hashes when a part of the text changes, whatever the text's length.
 
-All of it is DataFrame functions. Frequencies are counted over all documents in a fixed
-number of hashed slots, so the lexicon has the same size for any corpus.
+All of it is DataFrame functions. Frequencies are counted term by term over all documents.
+The lexicon has a bounded size for any corpus: as each of its terms is in one of 100,000
+documents or more, it holds at most 100,000 times as many terms as a document does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 20
+#: Lexicon terms that share a row of the lexicon's table, on average.
+ROW_TERMS = 8
 LEXICONS = 16
 #: Shares of all documents between which a lexicon term's frequency lies, at least two documents.
 BAND = (0.00001, 0.05)
@@ -35,29 +38,44 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> bytes:
-    """One byte for each slot: 1 if the frequency of its terms over all documents is in the band."""
-    counted = (documents.select(F.explode(terms(F.col(text))).alias("term"))
-               .groupBy(F.pmod("term", F.lit(SLOTS)).cast("int").alias("slot")).agg(F.count(F.lit(1)).alias("n")))
-    total = documents.count()
-    rows = (counted.where(F.col("n").between(max(2, band[0] * total), max(2, band[1] * total)))
-            .groupBy(F.floor(F.col("slot") / 4096).alias("page")).agg(F.collect_list("slot").alias("slots")).collect())
-    known = bytearray(SLOTS)
-    for row in rows:
-        for slot in row.slots:
-            known[slot] = 1
-    return bytes(known)
+class Lexicon(NamedTuple):
+    """Terms as hexadecimal numbers in a table of equally wide rows; a term's remainder names its row."""
+
+    table: bytes
+    rows: int
+    width: int
+
+    def holds(self, term: Column) -> Column:
+        at = F.pmod(term, F.lit(self.rows)).cast("int") * self.width + 1
+        return F.contains(F.substring(F.lit(self.table), at, F.lit(self.width)), written(term).cast("binary"))
+
 
+def written(term: Column) -> Column:
+    """A term as 16 hexadecimal digits; the first bit is always set, so that none is left out."""
+    return F.hex(term.bitwiseOR(F.lit(-(1 << 63))))
 
-def fingerprint(text: str | Column, known: bytes) -> Column:
+
+def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> Lexicon:
+    """The terms whose frequency over all documents is in the band."""
+    total = documents.count()
+    counted = (documents.select(F.explode(terms(F.col(text))).alias("term"))
+               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+    pages = (counted.where(F.col("n").between(max(2, band[0] * total), max(2, band[1] * total)))
+             .groupBy(F.pmod("term", F.lit(4096))).agg(F.collect_list(F.struct("term", written(F.col("term")))).alias("page")))
+    known = [tuple(term) for row in pages.collect() for term in row.page]
+    own: list[list[str]] = [[] for _ in range(1 + len(known) // ROW_TERMS)]
+    for term, digits in known:
+        own[term % len(own)].append(digits)
+    width = max(1, 16 * max(map(len, own)))
+    return Lexicon("".join("".join(row).ljust(width) for row in own).encode(), len(own), width)
+
+
+def fingerprint(text: str | Column, known: Lexicon) -> Column:
     """``LEXICONS`` hashes of a text's lexicon terms, as hexadecimal numbers joined by ``-``.
 
     A text without lexicon terms uses all its terms, and one without words has a
     fingerprint that all such texts share.
     """
-    def in_band(term: Column) -> Column:
-        return F.substring(F.lit(known), F.pmod(term, F.lit(SLOTS)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
-
     def choice(own: Column, lexicon_number: int) -> Column:
         """Hash of the terms in the smallest subset of one chain that has any."""
         draws = F.transform(own, lambda term: F.shiftrightunsigned(F.xxhash64(term, F.lit(lexicon_number)), 20))
@@ -69,7 +87,7 @@ def fingerprint(text: str | Column, known: bytes) -> Column:
         return named(draws, smallest)
 
     def hashes(all_: Column) -> Column:
-        chosen = named(F.filter(all_, in_band), lambda band: F.when(F.size(band) > 0, band).otherwise(all_))
+        chosen = named(F.filter(all_, known.holds), lambda band: F.when(F.size(band) > 0, band).otherwise(all_))
         return named(chosen, lambda own: F.concat_ws("-", *(choice(own, k) for k in range(LEXICONS))))
 
     return named(terms(text), hashes)
@@ -81,7 +99,7 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     return F.aggregate(same, F.lit(0), lambda total, x: total + x) / F.lit(float(LEXICONS))
 
 
-def fingerprints(documents: DataFrame, known: bytes, text: str = "text", to: str = "fingerprint") -> DataFrame:
+def fingerprints(documents: DataFrame, known: Lexicon, text: str = "text", to: str = "fingerprint") -> DataFrame:
     """``documents`` with the string column ``to``, the fingerprint of each whole text.
 
     Equal texts have equal fingerprints; null and empty texts are equal. A column that

@@ -6,8 +6,10 @@ digits, separators, check digits, what stands beside it. Dynamic programming ove
 tokens then chooses boundaries and kinds together, so that candidates don't overlap.
 
 The field is trained on spans that strict patterns find in a bounded sample of documents,
-some of them rewritten in looser forms. Whatever the strict patterns match counts in any
-case; the field adds what is written otherwise.
+some of them rewritten in looser forms, and others as dates, times, years and lists. A stretch
+that can't be of a kind is never given it: an address has four parts up to 255, a card number
+has its check digit, and a phone number is no date, amount or list. Whatever the strict
+patterns match counts in any case; the field adds what is written otherwise.
 """
 
 from __future__ import annotations
@@ -43,6 +45,15 @@ PAIRS = re.compile(r"[0-9]{2}(?:(?: [0-9]{2}){4}|(?:-[0-9]{2}){3,4})")
 #: Three digits in a row, parts of an address, or short groups that hold seven digits or more.
 SIGNAL = re.compile(r"[0-9]{3,}|[0-9](?:[ ()./-]{0,3}[0-9]){6,}|[0-9]\.[0-9]|@")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|[^\sA-Za-z0-9]")
+#: An address written with spaces or brackets around its dots.
+LOOSE_ADDRESS = re.compile(r"[0-9]{1,3}(?: ?[\[(]?\.[\])]? ?[0-9]{1,3}){3}")
+#: Day, month and year in any order, with one separator.
+DATE = re.compile(r"(?<![0-9])(?:[12][0-9]{3}([-/. ])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/. ])[0-3]?[0-9]\2[12][0-9]{3})(?![0-9])")
+#: Amounts with a separator before each three digits, decimal fractions, and identifiers in groups of 3, 2 and 4.
+AMOUNT = re.compile(r"[1-9][0-9]{0,2}([ .])[0-9]{3}(?:\1[0-9]{3})+|[0-9]+\.[0-9]+|[0-9]{3}-[0-9]{2}-[0-9]{4}")
+#: Numbers that are no personal data, to be filled with digits.
+PLAIN_NUMBERS = ("20{0}-0{1}-1{2} 1{1}:{3}:{4}", "1{2}.0{1}.19{0}", "19{0}-20{3}", "20{0} 20{3} 20{4}", "{0}{3}{4}{0}",
+                 "1{1}-2{1}-3{1}-4{1}-5{1}", "{0}{1}-{3}-{4}{0}", "1{1}:{3}:{4}.{0}{3}{4}")
 #: Looser ways to write a phone number that the strict pattern leaves out.
 LOOSE_PHONES = ("({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "({0}){1} {2}",
                 "{3} {4} {5} {6} {7}", "{3}-{4}-{5}-{6}-{7}", "{4}-{5}-{6}-{7}")
@@ -76,6 +87,37 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def is_phone(span: str, before: str, after: str) -> bool:
+    """Whether a stretch between two pieces of text can be a phone number."""
+    groups = re.findall("[0-9]+", span)
+    count, first = sum(map(len, groups)), groups[0] if groups else ""
+    if not 7 <= count <= (15 if span[0] == "+" else 12) or re.search("[^0-9 ()./+-]", span):
+        return False
+    if re.search("[0-9]:$", before) or re.match(":[0-9]", after) or DATE.search(span) or AMOUNT.fullmatch(span):
+        return False
+    if span[0] != "+" and (len(groups) == 1 or min(map(len, groups[1:])) == 1):
+        return False
+    years = all(len(g) == 4 and "1000" <= g < "2100" for g in groups)
+    rising = len({*map(len, groups)}) == 1 and first[0] != "0" and groups == sorted(set(groups))
+    return not (years or rising)
+
+
+def possible(text: str, start: int, end: int) -> list[bool]:
+    """For each kind, whether a stretch of the text can be of it."""
+    span = text[start:end]
+    digits = only_digits(span)
+    return ["@" in span and not re.search(r"\s", span) and bool(DOMAIN.search(span)),
+            bool(LOOSE_ADDRESS.fullmatch(span)) and all(int(p) < 256 for p in re.findall("[0-9]+", span)),
+            13 <= len(digits) < 20 and not re.search("[^0-9 ./-]", span) and passes_luhn(digits),
+            is_phone(span, text[max(0, start - 2):start], text[end:end + 2])]
+
+
+def scored(text: str, spans: list[tuple[int, int]], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of stretches of the text, and their scores for each kind; impossible kinds have minus infinity."""
+    features = np.array([describe(text, a, b) for a, b in spans], float).reshape(len(spans), -1)
+    return features, np.where([possible(text, a, b) for a, b in spans], features @ weights, -np.inf)
+
+
 def describe(text: str, start: int, end: int) -> list[bool]:
     """Features of one candidate."""
     span, before, after = text[start:end], text[start - 1:start], text[end:end + 2]
@@ -126,7 +168,7 @@ def best(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
     for first in range(0, len(tokens), SCORED):
         spans = candidates(text, tokens, first, first + SCORED)
         if spans:
-            scores = np.array([describe(text, tokens[i][0], tokens[j - 1][1]) for i, j in spans], float) @ weights
+            _, scores = scored(text, [(tokens[i][0], tokens[j - 1][1]) for i, j in spans], weights)
             kind, top = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
         for number, (i, j) in enumerate(spans):
             while done < j:
@@ -155,14 +197,16 @@ class Lattice:
         tokens = [t.span() for t in TOKEN.finditer(text)]
         self.edges = [0, *(end for _, end in tokens)]
         self.spans = candidates(text, tokens, 0, len(tokens))
-        self.features = np.array([describe(text, self.edges[i], self.edges[j]) for i, j in self.spans], float)
+        places = [(self.edges[i], self.edges[j]) for i, j in self.spans]
+        self.features = np.array([describe(text, a, b) for a, b in places], float)
+        self.possible = np.array([possible(text, a, b) for a, b in places], bool)
         self.ending: list[list[int]] = [[] for _ in self.edges]
         for number, (_, j) in enumerate(self.spans):
             self.ending[j].append(number)
 
     def gradient(self, weights: np.ndarray, truth: list[tuple[str, int, int]]) -> np.ndarray:
         """Of the log-likelihood of the true spans, over all ways to divide the tokens."""
-        scores, size = self.features @ weights, len(self.edges)
+        scores, size = np.where(self.possible, self.features @ weights, -np.inf), len(self.edges)
         total = np.logaddexp.reduce(scores, axis=1)
         ahead, behind = np.zeros(size), np.zeros(size)
         starting: list[list[int]] = [[] for _ in self.edges]
@@ -176,8 +220,9 @@ class Lattice:
         likely = -np.exp(ahead[i][:, None] + scores + behind[j][:, None] - ahead[-1])
         places = {(self.edges[a], self.edges[b]): n for n, (a, b) in enumerate(self.spans)}
         for kind, start, end in truth:
-            if (start, end) in places:
-                likely[places[start, end], KINDS.index(kind)] += 1
+            place = places.get((start, end)), KINDS.index(kind)
+            if place[0] is not None and self.possible[place]:
+                likely[place] += 1
         return self.features.T @ likely
 
 
@@ -194,10 +239,15 @@ def windows(text: str) -> Iterator[tuple[int, int]]:
         yield start, min(end, len(text))
 
 
-def examples(text: str, draw: random.Random) -> Iterator[tuple[str, list]]:
-    """Windows with their strict spans, and again with phone numbers in looser forms."""
+def examples(text: str, draw: random.Random, longest: int) -> Iterator[tuple[str, list]]:
+    """Windows with their strict spans, and again with phone numbers in looser forms and as other numbers.
+
+    Windows of more than ``longest`` characters are left out.
+    """
     for start, end in windows(text):
-        window = text[start:end][:400]
+        window = text[start:end]
+        if len(window) > longest:
+            continue
         truth = strict_spans(window)
         if len({(a, b) for _, a, b in truth}) < len(truth):
             continue
@@ -206,9 +256,11 @@ def examples(text: str, draw: random.Random) -> Iterator[tuple[str, list]]:
         if len(truth) == len(phones) == 1:
             _, a, b = phones[0]
             digits = only_digits(window[a:b])[-10:]
-            loose = draw.choice(LOOSE_PHONES).format(
-                digits[:3], digits[3:6], digits[6:], *(digits[k:k + 2] for k in range(0, 10, 2)))
-            yield window[:a] + loose + window[b:], [("phone", a, a + len(loose))]
+            pairs = [digits[k:k + 2] for k in range(0, 10, 2)]
+            loose = draw.choice(LOOSE_PHONES).format(digits[:3], digits[3:6], digits[6:], *pairs)
+            yield window[:a] + loose + window[b:], loose_phones(window[:a] + loose + window[b:])
+            plain = draw.choice(PLAIN_NUMBERS).format(pairs[0], digits[2], digits[3], *pairs[2:4])
+            yield window[:a] + plain + window[b:], []
 
 
 def train(sample: list[tuple[str, list]], rounds: int = 6, rate: float = 0.3) -> np.ndarray:
@@ -227,10 +279,12 @@ def train(sample: list[tuple[str, list]], rounds: int = 6, rate: float = 0.3) ->
     return weights
 
 
-def fit(documents: DataFrame, text: str = "text", sample: int = 6_000, most: int = 400) -> np.ndarray:
+def fit(documents: DataFrame, text: str = "text", sample: int = 6_000, most: int = 400,
+        longest: int = 400) -> np.ndarray:
     """Weights learnt from the windows of about ``sample`` documents, at most ``most`` of them.
 
-    Both bounds hold for a corpus of any size; one task trains. Without examples only the
+    Windows of more than ``longest`` characters, such as those of long tables, are no examples.
+    These bounds hold for a corpus of any size; one task trains. Without examples only the
     strict patterns count.
     """
     share = min(1.0, sample / max(1, documents.count()))
@@ -240,7 +294,7 @@ def fit(documents: DataFrame, text: str = "text", sample: int = 6_000, most: int
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text"):
-                found = [window for t in part["text"].to_pylist() for window, _ in examples(t, random.Random(len(t)))]
+                found = [window for t in part["text"].to_pylist() for window, _ in examples(t, random.Random(len(t)), longest)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,10 +308,11 @@ def fit(documents: DataFrame, text: str = "text", sample: int = 6_000, most: int
 
 
 def loose_phones(text: str) -> list[tuple[str, int, int]]:
-    """The phone numbers that ``examples`` has rewritten."""
+    """The phone numbers that ``examples`` has rewritten in looser forms."""
     return [("phone", *m.span()) for m in re.finditer(
         r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9])"
-        r"|(?<![0-9+.-])(?<![0-9] )" + PAIRS.pattern + "(?![ -]?[0-9])", text)]
+        r"|(?<![0-9+.-])(?<![0-9] )" + PAIRS.pattern + "(?![ -]?[0-9])", text)
+        if is_phone(m[0], text[max(0, m.start() - 2):m.start()], text[m.end():m.end() + 2])]
 
 
 def find(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
