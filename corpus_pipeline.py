@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, root), where ``docs`` has the columns of ``documents`` and
 ``root`` is the folder of the stored tables. Its result is written as Parquet, and the
 next stage reads that.
+
+Stages work on rows, not on ids: rows without an id or with a repeated one are judged by their
+own text. Null texts count as empty. Input columns keep their values, also those that have the
+name of a column a stage works with, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,23 +18,38 @@ from threatlake.llm import bpe, packing, pii, quality, simhash, toxicity
 from threatlake.llm.queries import table
 from threatlake.sources.storage import new_run_dir, write_table
 
+#: What the stages look at; all other columns are only passed on.
+READ = ("doc_id", "text")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbered names for the columns that are only passed on, so that none clashes."""
+    return docs.toDF(*(name if name in READ else f"column {k}" for k, name in enumerate(docs.columns)))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    scored = quality.score_quality(docs, table(spark, root, "labels"))
-    return scored.where("predicted = 1").select(*docs.columns)
+    own = set_aside(docs)
+    scored = quality.score_quality(own, table(spark, root, "labels"))
+    return scored.where("predicted = 1").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    scored = toxicity.score_toxicity(docs, table(spark, root, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    own = set_aside(docs)
+    scored = toxicity.score_toxicity(own, table(spark, root, "labels"))
+    return scored.where("predicted = 0").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, the one stored first.
+
+    Rows are numbered and written with their numbers, as ids may be missing or repeated.
+    """
+    numbered = set_aside(docs).withColumn("row", F.monotonically_increasing_id())
+    rows = spark.read.parquet(write_table(numbered, new_run_dir(spark, "corpus"), "numbered"))
+    first = simhash.near_duplicates(rows, "row").where("row = component_id").select("row")
+    return rows.join(first, "row", "left_semi").select(*numbered.columns[:-1]).toDF(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
