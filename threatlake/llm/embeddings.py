@@ -3,7 +3,9 @@
 Distinct vectors are dealt to shards, more of them the more vectors there are. Each shard's vectors form a hierarchical navigable
 small-world graph: every layer holds a random part of the one below, a node links to
 close nodes that lie in different directions, and a search walks from the top layer down
-towards its query with a beam of best nodes. Every vector searches every shard. Beams
+towards its query with a beam of best nodes. Every vector searches every shard: the graphs,
+whose size is bounded, are broadcast in turn, so vectors are searched where they lie and
+neither they nor graphs are shuffled. Beams
 are widened while an audit against brute force finds too few of the links, and a query
 whose whole beam is linked is compared with the whole shard. Cosines are verified in
 double precision.
@@ -16,16 +18,19 @@ all pairs; the links' components are the answer.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlake.operators.graph import connected_components
 from threatlake.session import ensure_checkpoint_dir
+from threatlake.sources.storage import new_run_dir, write_table
 
 #: Fewest shards for the vectors of one length.
 SHARDS = 6
@@ -41,7 +46,7 @@ BLOCK = 512
 COMPARED = 64
 #: More than single precision can be off by.
 SLACK = 1e-5
-#: Vectors that one task searches for in one shard.
+#: Vectors that one task searches for in a shard, about.
 TASK_QUERIES = 10_000
 
 
@@ -239,7 +244,7 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
     distinct = (rows.where(usable).groupBy("at").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
                 .withColumn("width", F.size("at")).checkpoint())
     dealt = deal(distinct, shards)
-    blocks = 1 + distinct.count() // TASK_QUERIES
+    asked = distinct.select("width", "node", "at").repartition(1 + distinct.count() // TASK_QUERIES, "node").checkpoint()
 
     def build(table: pa.Table) -> pa.Table:
         precise = unit(numbers(table["at"]))
@@ -248,28 +253,30 @@ def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", embedding: str =
         kept = pickle.dumps((world, precise[world.order], world.groups(threshold), nodes, copies))
         return pa.table({"width": table["width"][:1], "shard": table["shard"][:1], "graph": pa.array([kept], pa.binary())})
 
-    def search(graph: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [(np.zeros(0, np.int64),) * 3]
-        if graph.num_rows and asked.num_rows:
-            world, precise, group, nodes, copies = pickle.loads(graph["graph"][0].as_py())
-            ids = asked["node"].to_numpy()
-            queries = unit(numbers(asked["at"]))
-            for query, inside, links in world.linked(queries, precise, group, threshold):
-                links = links & (ids[query][:, None] != nodes[inside])
-                count = links @ copies[inside]
-                some = count > 0
-                out.append((ids[query][some], np.full(some.sum(), nodes[inside].min()), count[some]))
-        node, other, count = (np.concatenate(x) for x in zip(*out, strict=True))
-        return pa.table({"node": node, "other": other, "links": count})
-
-    keys = ["width", "shard", "block"]
-    graphs = (dealt.drop("shards").groupBy("width", "shard").applyInArrow(build, "width int, shard int, graph binary").checkpoint()
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (dealt.drop("copies", "shard")
-             .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards"))
-    found = (graphs.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInArrow(search, "node bigint, other bigint, links bigint").checkpoint())
+    def search(graph: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        vectors = pa.Table.from_batches(batches)
+        world, precise, group, nodes, copies = pickle.loads(graph.value)
+        ids = vectors["node"].to_numpy()
+        for query, inside, links in world.linked(unit(numbers(vectors["at"])), precise, group, threshold):
+            links = links & (ids[query][:, None] != nodes[inside])
+            count = links @ copies[inside]
+            some = count > 0
+            yield pa.RecordBatch.from_arrays([ids[query][some], np.full(some.sum(), nodes[inside].min()), count[some]],
+                                             ["node", "other", "links"])
+
+    links = "node bigint, other bigint, links bigint"
+    graphs = dealt.drop("shards").groupBy("width", "shard").applyInArrow(build, "width int, shard int, graph binary").checkpoint()
+    path = write_table(spark.createDataFrame([], links), new_run_dir(spark, "embeddings"), "links")
+    for shard in graphs.select("width", "shard").collect():
+        graph = spark.sparkContext.broadcast(graphs.where(
+            (F.col("width") == shard.width) & (F.col("shard") == shard.shard)).first().graph)
+        (asked.where(F.col("width") == shard.width).drop("width").mapInArrow(partial(search, graph), links)
+         .write.mode("append").parquet(path))
+        graph.destroy()
+    found = spark.read.parquet(path)
     groups = connected_components(found, "node", "other")
     answers = (distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                .join(groups, "node", "left")
