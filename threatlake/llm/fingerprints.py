@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lexicon terms that share a row of the lexicon's table, on average.
-ROW_TERMS = 8
+ROW_TERMS = 64
 LEXICONS = 16
 #: Shares of all documents between which a lexicon term's frequency lies, at least two documents.
 BAND = (0.00001, 0.05)
@@ -39,7 +39,10 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class Lexicon(NamedTuple):
-    """Terms as hexadecimal numbers in a table of equally wide rows; a term's remainder names its row."""
+    """Terms in a table of equally wide rows: a term's remainder names its row, which holds four of its bytes.
+
+    A term outside the band has all of them in common with one of its row once in millions of times.
+    """
 
     table: bytes
     rows: int
@@ -47,12 +50,12 @@ class Lexicon(NamedTuple):
 
     def holds(self, term: Column) -> Column:
         at = F.pmod(term, F.lit(self.rows)).cast("int") * self.width + 1
-        return F.contains(F.substring(F.lit(self.table), at, F.lit(self.width)), written(term).cast("binary"))
+        return F.contains(F.substring(F.lit(self.table), at, F.lit(self.width)), tag(term))
 
 
-def written(term: Column) -> Column:
-    """A term as 16 hexadecimal digits; the first bit is always set, so that none is left out."""
-    return F.hex(term.bitwiseOR(F.lit(-(1 << 63))))
+def tag(term: Column) -> Column:
+    """The first four bytes of a term; the first bit is always set, which keeps leading zeros."""
+    return F.unhex(F.substring(F.hex(term.bitwiseOR(F.lit(-(1 << 63)))), 1, 8))
 
 
 def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> Lexicon:
@@ -61,13 +64,13 @@ def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float]
     counted = (documents.select(F.explode(terms(F.col(text))).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     pages = (counted.where(F.col("n").between(max(2, band[0] * total), max(2, band[1] * total)))
-             .groupBy(F.pmod("term", F.lit(4096))).agg(F.collect_list(F.struct("term", written(F.col("term")))).alias("page")))
-    known = [tuple(term) for row in pages.collect() for term in row.page]
-    own: list[list[str]] = [[] for _ in range(1 + len(known) // ROW_TERMS)]
-    for term, digits in known:
-        own[term % len(own)].append(digits)
-    width = max(1, 16 * max(map(len, own)))
-    return Lexicon("".join("".join(row).ljust(width) for row in own).encode(), len(own), width)
+             .groupBy(F.pmod("term", F.lit(4096))).agg(F.collect_list("term").alias("page")))
+    known = [term for row in pages.collect() for term in row.page]
+    own = [bytearray() for _ in range(1 + len(known) // ROW_TERMS)]
+    for term in known:
+        own[term % len(own)] += (term >> 32 & 0xFFFFFFFF | 1 << 31).to_bytes(4)
+    width = max(1, *map(len, own))
+    return Lexicon(b"".join(row.ljust(width, b"\0") for row in own), len(own), width)
 
 
 def fingerprint(text: str | Column, known: Lexicon) -> Column:
