@@ -1,6 +1,7 @@
 """Jobs that write, against what a second run or plain code expects."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,8 @@ from tests.conftest import data_dir
 from threatlake.operators import events as ev
 from threatlake.operators import features as ft
 from threatlake.operators import predictions as pr
-from threatlake.plans import forecasting, geolocation, ingest, investigation, refresh
+from threatlake.plans import forecasting, geolocation, ingest, investigation, refresh, reporting
+from threatlake.schemas import LINES
 from threatlake.sources.storage import read_days, store_days
 from threatlake.sources.tables import read_table
 from threatlake.streaming import ingest as st
@@ -44,7 +46,7 @@ def test_quantiles_of_a_column_that_is_mostly_one_value(spark):
 def test_stream_that_runs_out_of_time_is_an_error(spark, scratch):
     read_table(spark, data_dir("sf0.001"), "honeypot_lines").repartition(8).write.parquet(f"{scratch}/in")
     with pytest.raises(TimeoutError):
-        st.run_until_caught_up(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck",
+        st.run_until_caught_up(spark, f"{scratch}/in", f"{scratch}/state",
                                max_files_per_trigger=1, timeout_s=1)
 
 
@@ -76,11 +78,21 @@ def test_malware_sources_match_plain_code(spark):
     for r in read_table(spark, root, "honeypot_lines").collect():
         if "file_download" in r.line and r.line.endswith("}"):
             event = json.loads(r.line)
-            url = event.get("url") or ""
-            if event.get("src_ip") and event.get("session") and url.lower().startswith(("http://", "https://")):
-                hosts.setdefault(url.split("/")[2].split(":")[0].lower(), set()).add(event["src_ip"])
-    found = {r.host: r.addresses for r in investigation.malware_sources(spark, root).collect()}
-    assert set(found) <= set(hosts) and all(found[h] <= len(hosts[h]) for h in found) and found
+            url, time = event.get("url") or "", (event.get("timestamp") or "").split(".")[0].replace("Z", "")
+            if event.get("src_ip") and event.get("session") and re.fullmatch(r"[0-9-]{10}T[0-9:]{8}", time) \
+                    and url.lower().startswith(("http://", "https://")):
+                own = hosts.setdefault(url.split("/")[2].split(":")[0].lower(), set())
+                own.add((event["session"], event["src_ip"], time, url, event.get("shasum")))
+    found = {r.host: (r.downloads, r.addresses, r.urls) for r in investigation.malware_sources(spark, root).collect()}
+    assert found == {h: (len(own), len({d[1] for d in own}), len({d[3] for d in own})) for h, own in hosts.items()}
+
+
+def test_download_events_count_however_their_name_is_written(spark, scratch):
+    event = {"eventid": "cowrie.session.file_download", "session": "s", "src_ip": "1.2.3.4",
+             "timestamp": "2026-10-20T00:00:00Z", "url": "http://files.example/x", "shasum": "ab"}
+    line = json.dumps(event).replace("file_download", "file\\u005fdownload")
+    spark.createDataFrame([("a/cowrie.json", 1, line)], LINES).write.parquet(f"{scratch}/honeypot_lines.parquet")
+    assert [r.host for r in investigation.malware_sources(spark, scratch).collect()] == ["files.example"]
 
 
 def test_second_merge_adds_nothing(spark, scratch):
@@ -140,3 +152,61 @@ def test_daily_refresh_agrees_with_its_parts(spark, scratch):
     assert {r.cluster_group for r in found.values()} - {None, -1} <= groups
     run = spark.read.parquet(f"{scratch}/refresh/*/predictions.parquet").where("created_at = timestamp'2026-10-31'")
     assert run.count() == 24
+
+
+def test_no_timestamp_stops_a_merge(spark, scratch):
+    years = ["0000", "+10000", "-0001", "0001", "9999", "10000", "2026"]
+    lines = [json.dumps({"eventid": "cowrie.login.failed", "session": f"s{k}", "src_ip": "1.2.3.4",
+                         "timestamp": f"{year}-01-01T00:00:00Z"}) for k, year in enumerate(years)]
+    frame = spark.createDataFrame([("a/cowrie.json", k, x) for k, x in enumerate(lines)], LINES)
+    merged = ingest.merge_logs(spark, frame, ingest.stored_entities(spark, data_dir("sf0.001")), scratch)
+    new = spark.read.parquet(merged["new_auth_attempts"])
+    assert {r.session_id for r in new.select("session_id").collect()} == {"s3", "s4", "s6"}
+    for batch in range(2):
+        frame.write.mode("append").parquet(f"{scratch}/in")
+        st.run_until_caught_up(spark, f"{scratch}/in", f"{scratch}/state")
+    assert st.current_logins(spark, f"{scratch}/state").count() == 3
+
+
+def test_a_line_is_parsed_once(spark):
+    frame = spark.createDataFrame([], LINES)
+    plan = ev.decode_lines(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and "json_array_length" not in plan
+
+
+def test_recent_activity_reads_recent_commands(spark):
+    for report in (reporting.active_threats, reporting.dashboard_kpis):
+        plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "commands.parquet" in line]
+        assert scans and all("Than" in line.split("PushedFilters")[1] for line in scans)
+
+
+def test_first_model_is_fitted_and_then_kept(spark, scratch):
+    root = data_dir("sf0.001")
+    names = ("sessions", "auth_attempts", "commands", "attacker_geolocation", "geo_lookups", "predictions")
+    next_day = f"{scratch}/next"
+    for folder in (scratch, next_day):
+        for name in names:
+            read_table(spark, root, name).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame([], LINES).write.parquet(f"{folder}/honeypot_lines.parquet")
+    read_table(spark, root, "attackers").selectExpr(
+        "src_ip", "country", "isp", "-1 AS cluster_group", "risk_score", "first_seen", "last_seen"
+    ).write.parquet(f"{scratch}/attackers.parquet")
+    first = refresh.daily_refresh(spark, scratch).where("cluster_group >= 0")
+    groups = {r.src_ip: r.cluster_group for r in first.collect()}
+    assert len(groups) > 70 and len(set(groups.values())) in (3, 4, 5)
+    first.write.parquet(f"{next_day}/attackers.parquet")
+    again = {r.src_ip: r.cluster_group for r in refresh.daily_refresh(spark, next_day).collect()}
+    assert sum(again[k] == g for k, g in groups.items()) > 0.95 * len(groups)
+
+
+def test_first_refresh_needs_only_log_lines_and_repeats_itself(spark, scratch):
+    root = data_dir("sf0.001")
+    model = f"{scratch}/model"
+    first = refresh.first_refresh(spark, root, out_dir=scratch, model_dir=model)
+    second = refresh.first_refresh(spark, root, out_dir=scratch, model_dir=model)
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    assert first.where("cluster_group >= 0").select("cluster_group").distinct().count() in (3, 4, 5)
+    assert first.drop("risk_score", "cluster_group").exceptAll(
+        ingest.build_attackers(spark, root).drop("risk_score", "cluster_group")).isEmpty()
+    assert spark.read.parquet(f"{scratch}/first/*/predictions.parquet").count() == 48

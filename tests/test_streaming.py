@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from tests.edge_log import EDGE_LINES
 from threatlake.operators import entities as en
 from threatlake.operators import events as ev
@@ -37,18 +39,18 @@ def rows(df):
 
 
 def test_stream_equals_batch_with_restart(spark, scratch):
-    src, state, ckpt = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ckpt"
+    src, state = f"{scratch}/in", f"{scratch}/state"
     os.makedirs(src)
     first = [("trap-01/cowrie.json.1", 1, EDGE_LINES[:7]), ("trap-01/cowrie.json", 1, EDGE_LINES[7:])]
     for i, (f, start, lines) in enumerate(first):
         write_part(spark, src, f"part{i}", f, lines, start)
-    st.run_until_caught_up(spark, src, state, ckpt, max_files_per_trigger=1)
+    st.run_until_caught_up(spark, src, state, max_files_per_trigger=1)
     _, sessions1, _ = batch_result(spark, first)
     assert rows(st.current_sessions(spark, state)) == rows(sessions1)
 
     # New files arrive; the restarted stream resumes from its checkpoint.
     write_part(spark, src, "part2", "trap-02/cowrie.json", EXTRA)
-    st.run_until_caught_up(spark, src, state, ckpt, max_files_per_trigger=1)
+    st.run_until_caught_up(spark, src, state, max_files_per_trigger=1)
     all_parts = first + [("trap-02/cowrie.json", 1, EXTRA)]
     valid, sessions, logins = batch_result(spark, all_parts)
     assert rows(st.current_sessions(spark, state)) == rows(sessions)
@@ -72,20 +74,69 @@ def test_stream_equals_batch_with_restart(spark, scratch):
         assert sorted(found.collect(), key=str) == sorted(built.collect(), key=str)
 
 
-def test_rerun_of_a_batch_is_idempotent(spark, scratch):
-    store = st.StateStore(f"{scratch}/state")
-    rows_ = [("trap-01/cowrie.json", i + 1, line) for i, line in enumerate(EDGE_LINES)]
-    batch = spark.createDataFrame(rows_, "file_name string, line_no bigint, line string")
-    st.process_batch(batch, 0, store)
-    once = rows(st.current_logins(spark, store.root))
-    st.process_batch(batch, 0, store)
-    assert rows(st.current_logins(spark, store.root)) == once
-    assert rows(st.current_sessions(spark, store.root)) == rows(batch_result(
-        spark, [("trap-01/cowrie.json", 1, EDGE_LINES)])[1])
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_part(spark, src, "a", "trap-01/cowrie.json.1", EDGE_LINES[:7])
+    write_part(spark, src, "b", "trap-01/cowrie.json", EDGE_LINES[7:])
+    st.run_until_caught_up(spark, src, state, max_files_per_trigger=1)
+    tables = (st.current_sessions, st.current_logins, st.current_commands, st.current_counts)
+    once = [rows(table(spark, state)) for table in tables]
+    for name in ("1", ".1.crc"):  # as if the stream had failed before its last batch was noted as done
+        os.remove(f"{state}/commits/{name}")
+    st.run_until_caught_up(spark, src, state, max_files_per_trigger=1)
+    assert [rows(table(spark, state)) for table in tables] == once
+    assert once[0] == rows(batch_result(spark, [("trap-01/cowrie.json.1", 1, EDGE_LINES[:7]),
+                                                ("trap-01/cowrie.json", 1, EDGE_LINES[7:])])[1])
+
+
+def test_state_grows_with_entities_not_with_batches(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    assert st.current_sessions(spark, state).count() == 0
+    sizes = []
+    for k in range(3):
+        write_part(spark, src, f"part{k}", "trap-01/cowrie.json", EDGE_LINES)
+        st.run_until_caught_up(spark, src, state)
+        sizes.append(spark.read.format("statestore").load(state).count())
+    assert len(set(sizes)) == 1
+
+
+def test_late_closes_reach_stored_sessions(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    schema = "session_id string, src_ip string, start_time timestamp, end_time timestamp, duration_seconds int"
+    start = dt.datetime(2024, 1, 1, 8)
+    stored = spark.createDataFrame([("s2", "9.9.9.9", start, None, None), ("old", "9.9.9.9", start, start, 5)], schema)
+
+    def close(second, duration):  # made up for the test
+        return ('{"eventid":"cowrie.session.closed","session":"s2","src_ip":"198.51.100.7",'
+                f'"timestamp":"2024-01-01T09:40:{second:02}Z","duration":{duration}}}')
+
+    parts = [("trap-02/cowrie.json", 1, [close(9, 60)]), ("trap-01/late.json.1", 1, [close(9, 70), close(3, 80)]),
+             ("trap-01/late.json.2", 1, ["{", close(0, 90)])]
+    for k, (name, first, lines) in enumerate(parts):
+        write_part(spark, src, f"part{k}", name, lines, first)
+        st.run_until_caught_up(spark, src, state)
+    found = st.current_sessions(spark, state, stored)
+    closed = {r.session_id: (r.src_ip, r.start_time, r.duration_seconds) for r in found.collect()}
+    assert closed == {"s2": ("9.9.9.9", start, 70), "old": ("9.9.9.9", start, 5)}
+    lines = spark.createDataFrame([(n, first + i, x) for n, first, own in parts for i, x in enumerate(own)],
+                                  "file_name string, line_no bigint, line string")
+    st.check_sessions(found, stored, lines)
+    with pytest.raises(ValueError, match="2 session rows differ"):
+        st.check_sessions(found, stored, lines.where("file_name not like '%late%'"))
+
+
+def test_raw_log_files_become_numbered_lines(spark, scratch):
+    os.makedirs(f"{scratch}/logs/trap-01")
+    with open(f"{scratch}/logs/trap-01/cowrie.json", "w") as out:
+        out.write("\n".join(EDGE_LINES))
+    st.number_log_files(spark, f"{scratch}/logs", f"{scratch}/lines", f"{scratch}/numbered")
+    st.run_until_caught_up(spark, f"{scratch}/lines", f"{scratch}/state")
+    expected = batch_result(spark, [("trap-01/cowrie.json", 1, EDGE_LINES)])[1]
+    assert rows(st.current_sessions(spark, f"{scratch}/state")) == rows(expected)
 
 
 def test_since_skips_files_written_before_it(spark, scratch):
-    src, state, ckpt = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ckpt"
+    src, state = f"{scratch}/in", f"{scratch}/state"
     os.makedirs(src)
     write_part(spark, src, "old", "trap-01/cowrie.json.1", EDGE_LINES[:7])
     write_part(spark, src, "new", "trap-01/cowrie.json", EDGE_LINES[7:])
@@ -95,7 +146,7 @@ def test_since_skips_files_written_before_it(spark, scratch):
         for f in files:
             os.utime(os.path.join(root, f), (day_ago, day_ago))
     cut = dt.datetime.fromtimestamp(time.time() - 3600, dt.timezone.utc)
-    st.run_until_caught_up(spark, src, state, ckpt, since=cut.strftime("%Y-%m-%d %H:%M:%S"))
+    st.run_until_caught_up(spark, src, state, since=cut.strftime("%Y-%m-%d %H:%M:%S"))
     _, sessions, _ = batch_result(spark, [("trap-01/cowrie.json", 1, EDGE_LINES[7:])])
     _, everything, _ = batch_result(spark, [("trap-01/cowrie.json.1", 1, EDGE_LINES[:7]),
                                             ("trap-01/cowrie.json", 1, EDGE_LINES[7:])])

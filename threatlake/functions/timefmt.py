@@ -18,10 +18,11 @@ def event_time(raw: Column) -> Column:
     The text is cut at its first '.', so fractions are truncated and any
     offset written after a fraction is ignored; every 'Z' is removed; the
     rest must be ``yyyy-MM-ddTHH:mm:ss``. A space instead of 'T', an offset
-    without a fraction or junk gives NULL.
+    without a fraction or junk gives NULL, and so does a year outside 0001 to 9999.
     """
     cut = F.replace(F.substring_index(raw, ".", 1), F.lit("Z"), F.lit(""))
-    return F.try_to_timestamp(cut, F.lit(EVENT_TIME_PATTERN))
+    # As text, a sign or the year 0000 sorts before every year that counts.
+    return F.when(cut > F.lit("0001"), F.try_to_timestamp(cut, F.lit(EVENT_TIME_PATTERN)))
 
 
 def ts_literal(value) -> Column:

@@ -50,11 +50,6 @@ def session_state(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_session_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("session_id").agg(
-        F.min("first").alias("first"), F.max("last_close").alias("last_close"))
-
-
 def sessions_from_state(state: DataFrame) -> DataFrame:
     return state.select(
         "session_id",
@@ -134,7 +129,7 @@ def dedupe_commands(cmds: DataFrame) -> DataFrame:
 
     The full text of the first such event in event order is kept.
     """
-    keyed = ev.with_position(cmds) if "sensor" not in cmds.columns else cmds
+    keyed = ev.with_order(cmds) if "sensor" not in cmds.columns else cmds
     first = F.struct(F.col("sensor").alias("o_sensor"), F.col("is_active").alias("o_active"),
                      F.col("base_name").alias("o_base"), F.col("line_no").alias("o_line"),
                      F.col("input").alias("input"))
@@ -188,7 +183,11 @@ def merge_sessions(sessions: DataFrame, valid: DataFrame) -> DataFrame:
     first routed event; a close in the files (the last one in event order)
     sets end time and duration, otherwise the stored values stay.
     """
-    logged = session_state(valid)
+    return merge_session_state(sessions, session_state(valid))
+
+
+def merge_session_state(sessions: DataFrame, logged: DataFrame) -> DataFrame:
+    """``merge_sessions`` with the log files reduced to ``session_state`` rows."""
     joined = sessions.join(logged, "session_id", "full_outer")
     is_stored = F.col("start_time").isNotNull() | F.col("src_ip").isNotNull()
     has_close = F.col("last_close").isNotNull()

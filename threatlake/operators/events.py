@@ -27,32 +27,30 @@ USERNAME_WIDTH = 100
 PASSWORD_WIDTH = 255
 COMMAND_KEY_WIDTH = 255
 
-_JSON_SCHEMA = ", ".join(f"`{name}` string" for name in EVENT_FIELDS) + ", `_corrupt` string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
                  "mode": "PERMISSIVE"}
 
 
-def _looks_like_object(line: Column) -> Column:
-    # Spark's parser stops after the first complete value. Put into brackets, a line
-    # with anything after its object is no array of one element.
-    text = F.trim(line, F.lit(" \t\r\n"))
-    return text.startswith("{") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+def decode_lines(lines: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
+    """All lines with ``is_object`` and their ``fields`` as text (NULL when absent).
 
-
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """All lines with ``is_object`` and their fields as text (NULL when absent)."""
-    parsed = F.from_json(F.col("line"), _JSON_SCHEMA, _JSON_OPTIONS)
-    df = lines.select("file_name", "line_no", "line", parsed.alias("_j"))
-    is_object = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-                 & _looks_like_object(F.col("line")))
+    A line is parsed once, as one value of a larger object. Spark's parser stops after the
+    first complete object, so the mark behind the line is seen only if nothing but one value
+    stands before it.
+    """
+    schema = f"event struct<{', '.join(f'`{name}`: string' for name in fields)}>, end int, _corrupt string"
+    whole = F.concat(F.lit('{"event":'), "line", F.lit(',"end":1}'))
+    df = lines.select("file_name", "line_no", "line", F.from_json(whole, schema, _JSON_OPTIONS).alias("_j"))
+    is_object = (F.col("_j._corrupt").isNull() & (F.col("_j.end") == 1) & F.col("_j.event").isNotNull()
+                 & F.trim("line", F.lit(" \t\r\n")).startswith("{"))
     return df.select(
         "file_name", "line_no", "line",
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        *[F.col(f"_j.{name}").alias(name) for name in EVENT_FIELDS],
+        *[F.col(f"_j.event.{name}").alias(name) for name in fields],
     )
 
 
-def parse_events(lines: DataFrame, counted: Observation | None = None) -> DataFrame:
+def parse_events(lines: DataFrame, counted: Observation | None = None, extra=()) -> DataFrame:
     """One row per line that is a JSON object, fields as text.
 
     Strings are decoded (escapes resolved), numbers keep their JSON text,
@@ -60,20 +58,24 @@ def parse_events(lines: DataFrame, counted: Observation | None = None) -> DataFr
     ``duration`` key was present, which decides between 0 and NULL later;
     the second look at the line is made only for closes without a value.
     ``counted`` takes the counts of ``ingest_counts``, skipped lines among them,
-    while an action reads the lines.
+    while an action reads the lines. ``extra`` names further fields to decode.
     """
-    decoded = decode_lines(lines)
+    fields = (*EVENT_FIELDS, *extra)
+    decoded = decode_lines(lines, fields)
     if counted is not None:
         decoded = decoded.observe(counted, *_line_counts())
-    decoded = decoded.filter("is_object")
+    return with_duration(decoded.filter("is_object")).select("file_name", "line_no", *fields, "has_duration")
+
+
+def with_duration(decoded: DataFrame) -> DataFrame:
+    """Decoded lines with ``has_duration``, whether a ``duration`` key is there."""
     has_duration = F.when(
         F.col("duration").isNotNull(), F.lit(True)
     ).when(
         F.col("eventid") == CLOSED,
         F.coalesce(F.array_contains(F.json_object_keys("line"), "duration"), F.lit(False)),
     ).otherwise(F.lit(False))
-    return decoded.select("file_name", "line_no", *EVENT_FIELDS,
-                          has_duration.alias("has_duration"))
+    return decoded.withColumn("has_duration", has_duration)
 
 
 def _filled(c: str) -> Column:
@@ -93,6 +95,17 @@ def with_position(df: DataFrame) -> DataFrame:
     }).withColumn("is_active", F.col("base_name") == ACTIVE_LOG)
 
 
+def with_order(df: DataFrame) -> DataFrame:
+    """``with_position``, but lines of a later delivery come after those of all log files.
+
+    Deliveries are files of any other name. Among them, lines go by file name and number.
+    """
+    late = ~F.col("base_name").startswith(ACTIVE_LOG)
+    return with_position(df).withColumns({
+        "sensor": F.when(late, F.concat(F.lit("\U0010ffff"), "file_name")).otherwise(F.col("sensor")),
+        "base_name": F.when(late, "").otherwise(F.col("base_name"))})
+
+
 def route_of(eventid: Column) -> Column:
     return (F.when(eventid == CONNECT, "connect")
             .when(eventid.isin(LOGIN_FAILED, LOGIN_SUCCESS), "login")
@@ -108,7 +121,7 @@ def valid_events(events: DataFrame) -> DataFrame:
     active flag) and its ``route``. Repeated lines stay repeated.
     """
     ts = event_time(F.col("timestamp"))
-    return with_position(
+    return with_order(
         events.filter(_filled("eventid") & _filled("session") & _filled("src_ip")
                       & _filled("timestamp"))
         .withColumn("ts", ts)
@@ -116,8 +129,8 @@ def valid_events(events: DataFrame) -> DataFrame:
     ).withColumn("route", route_of(F.col("eventid")))
 
 
-def events_from_lines(lines: DataFrame, counted: Observation | None = None) -> DataFrame:
-    return valid_events(parse_events(lines, counted))
+def events_from_lines(lines: DataFrame, counted: Observation | None = None, extra=()) -> DataFrame:
+    return valid_events(parse_events(lines, counted, extra))
 
 
 def login_events(valid: DataFrame) -> DataFrame:

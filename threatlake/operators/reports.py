@@ -52,15 +52,14 @@ def attack_logs(auth: DataFrame, sessions: DataFrame, attackers: DataFrame) -> D
 
 
 def active_sessions(sessions: DataFrame, commands: DataFrame, as_of, minutes: int) -> DataFrame:
-    """Sessions started recently or with a recent command, with their latest command time.
+    """Sessions started recently or with a recent command, with their latest recent command time.
 
-    Commands are reduced to one row per session before the join, so each
-    table is read once.
+    Only recent commands are read, whatever the table's history.
     """
-    last_cmd = commands.groupBy("session_id").agg(F.max("timestamp").alias("last_command_time"))
-    return sessions.select("session_id", "src_ip", "start_time").join(last_cmd, "session_id", "left").where(
-        since(F.col("start_time"), as_of, minutes) | since(F.col("last_command_time"), as_of, minutes)
-    ).distinct()
+    recent = (commands.where(since(F.col("timestamp"), as_of, minutes))
+              .groupBy("session_id").agg(F.max("timestamp").alias("last_command_time")))
+    return sessions.select("session_id", "src_ip", "start_time").join(recent, "session_id", "left").where(
+        since(F.col("start_time"), as_of, minutes) | F.col("last_command_time").isNotNull()).distinct()
 
 
 def active_threats(attackers: DataFrame, sessions: DataFrame, commands: DataFrame, as_of,
@@ -69,11 +68,16 @@ def active_threats(attackers: DataFrame, sessions: DataFrame, commands: DataFram
 
     The latest session and command times are taken over the kept pairs
     only, so a recent command in an old session reports the old start.
+    Older commands are looked up only for recent sessions without a recent one.
     """
     _check_range("minutes", minutes, 1, 1440)
     active = active_sessions(sessions, commands, as_of, minutes)
-    per_ip = active.groupBy("src_ip").agg(F.max("start_time").alias("last_session_time"),
-                                          F.max("last_command_time").alias("last_command_time"))
+    quiet = active.where("last_command_time is null").select("session_id")
+    older = (commands.where(~since(F.col("timestamp"), as_of, minutes)).join(quiet, "session_id", "left_semi")
+             .groupBy("session_id").agg(F.max("timestamp").alias("older_command_time")))
+    per_ip = active.join(older, "session_id", "left").groupBy("src_ip").agg(
+        F.max("start_time").alias("last_session_time"),
+        F.max(F.coalesce("last_command_time", "older_command_time")).alias("last_command_time"))
     return attackers.join(per_ip, "src_ip").select(
         F.col("src_ip").alias("ip_address"), "country", "risk_score", "cluster_group",
         "last_session_time", "last_command_time",

@@ -154,12 +154,12 @@ def backfill_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def _on_days_of(stored: DataFrame, valid: DataFrame) -> DataFrame:
     """Stored rows of the UTC days that have events; no other row can equal an event."""
-    days = sorted(r.day for r in valid.select(F.to_date("ts").alias("day")).distinct().collect())
+    days = sorted(r.day for r in valid.select(F.unix_date(F.to_date("ts")).alias("day")).distinct().collect())
     if not days:
         return stored.where(F.lit(False))
-    after = F.date_add(F.lit(days[-1]), 1).cast("timestamp")
-    return stored.where((F.col("timestamp") >= F.lit(days[0]).cast("timestamp")) & (F.col("timestamp") < after)
-                        & F.to_date("timestamp").isin(days))
+    first, after = (F.timestamp_seconds(F.lit(day * 86400)) for day in (days[0], days[-1] + 1))
+    return stored.where((F.col("timestamp") >= first) & (F.col("timestamp") < after)
+                        & F.unix_date(F.to_date("timestamp")).isin(days))
 
 
 def merge_logs(spark: SparkSession, lines: DataFrame, stored: dict, out_dir: str) -> dict:

@@ -18,18 +18,20 @@ HOST_IN_COMMAND = r"(?i)(?<=http://|https://)([a-z0-9.-]+)"
 def break_ins(spark: SparkSession, root: str) -> DataFrame:
     """Per address that logged in: how long and how many attempts it took, and what came after.
 
-    Attempts and commands count for the address of their session. Attempts are reduced to
-    one row per address and username before the break-in times are joined to them, and
-    commands to one row per session and second.
+    Attempts and commands count for the address of their session. Attempts are reduced to one
+    row per address, username, second and result before the break-in times are joined to them,
+    and commands to one row per address and second.
     """
     sessions = read_table(spark, root, "sessions", ["session_id", "src_ip"])
     tries = (read_table(spark, root, "auth_attempts", ["session_id", "timestamp", "username", "is_success"])
-             .join(sessions, "session_id"))
+             .join(sessions, "session_id").groupBy("src_ip", "timestamp", "username", "is_success")
+             .agg(F.count(F.lit(1)).alias("n")))
     entered = tries.groupBy("src_ip").agg(
         F.min("timestamp").alias("first_attempt"),
         F.min(F.when(F.col("is_success"), F.col("timestamp"))).alias("break_in")).where("break_in is not null")
     before = (tries.join(entered, "src_ip").where("timestamp <= break_in").groupBy("src_ip").agg(
-        F.count(F.when(~F.col("is_success") & (F.col("timestamp") < F.col("break_in")), 1)).alias("failed_before"),
+        F.sum(F.when(~F.col("is_success") & (F.col("timestamp") < F.col("break_in")), F.col("n")).otherwise(0))
+        .alias("failed_before"),
         F.count_distinct("username").alias("usernames_tried")))
     after = (read_table(spark, root, "commands", ["session_id", "timestamp"]).join(sessions, "session_id")
              .groupBy("src_ip", "timestamp").agg(F.count(F.lit(1)).alias("n"))
@@ -48,11 +50,8 @@ def malware_sources(spark: SparkSession, root: str) -> DataFrame:
     A download is one session, address, second, url and checksum, however often its line
     was replayed. Urls without an http or https host are left out.
     """
-    lines = read_table(spark, root, "honeypot_lines").where(F.col("line").contains("file_download"))
-    valid = ev.events_from_lines(lines).where(F.col("eventid") == DOWNLOAD)
-    extra = lines.select("file_name", "line_no", F.get_json_object("line", "$.url").alias("url"),
-                         F.get_json_object("line", "$.shasum").alias("shasum"))
-    downloads = (valid.join(extra, ["file_name", "line_no"])
+    valid = ev.events_from_lines(read_table(spark, root, "honeypot_lines"), extra=("url", "shasum"))
+    downloads = (valid.where(F.col("eventid") == DOWNLOAD)
                  .select("session", "src_ip", "ts", "url", "shasum").distinct()
                  .withColumn("host", F.lower(F.regexp_extract("url", "^(?i:https?://)([A-Za-z0-9.-]+)", 1)))
                  .where(F.col("host") != ""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threatlake import settings
 from threatlake.operators import clustering as cl
 from threatlake.operators import features as ft
-from threatlake.schemas import FEATURE_COLUMNS
+from threatlake.session import ensure_checkpoint_dir
 from threatlake.sources.storage import new_run_dir, write_table
 from threatlake.sources.tables import read_table
 
@@ -29,8 +29,14 @@ def attacker_features_exact(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_from_tables(*_tables(spark, root), weighting="exact")
 
 
+def fixed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept on disk, as population statistics read it again and again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _features(spark, root) -> DataFrame:
-    return ft.features_from_tables(*_tables(spark, root)).cache()
+    return fixed(ft.features_from_tables(*_tables(spark, root)))
 
 
 def log_minmax(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +56,7 @@ def approx_clip_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _standardized(spark, root) -> DataFrame:
-    return ft.standardize(ft.clip_outliers(_features(spark, root))).cache()
+    return fixed(ft.standardize(ft.clip_outliers(_features(spark, root))))
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +124,7 @@ def score(attackers: DataFrame, features: DataFrame, model_dir: str | None = Non
     is stored in ``save_dir``.
     """
     spark = attackers.sparkSession
-    features = features.cache()
+    features = fixed(features)
     n = features.count()
     if n < 2:
         return attackers, None
@@ -127,7 +133,7 @@ def score(attackers: DataFrame, features: DataFrame, model_dir: str | None = Non
     saved = cl.load_model(spark, model_dir) if model_dir else None
     if saved is not None:
         stats, centroids = saved
-        points = ft.standardize(clipped, stats).cache()
+        points = fixed(ft.standardize(clipped, stats))
         if n >= centroids.count():
             assigned = cl.assign_clusters(points, centroids)
             k = centroids.count()
@@ -135,7 +141,7 @@ def score(attackers: DataFrame, features: DataFrame, model_dir: str | None = Non
             k, assigned, _, _ = cl.select_k(points, starts, seed)
     else:
         stats = ft.scaler_stats(clipped)
-        points = ft.standardize(clipped, stats).cache()
+        points = fixed(ft.standardize(clipped, stats))
         k, assigned, centroids, _ = cl.select_k(points, starts, seed)
         if save_dir:
             cl.save_model(stats, centroids, save_dir)
@@ -160,10 +166,10 @@ def score_attackers(spark: SparkSession, root: str, out_dir: str | None = None,
 def save_load_model(spark: SparkSession, root: str, out_dir: str | None = None,
                     starts: int = settings.KMEANS_STARTS) -> DataFrame:
     """Fit, store and reload a model; report each attacker's cluster before and after reload."""
-    features = ft.features_from_tables(*_tables(spark, root)).cache()
+    features = _features(spark, root)
     clipped = ft.clip_outliers(features)
     stats = ft.scaler_stats(clipped)
-    points = ft.standardize(clipped, stats).cache()
+    points = fixed(ft.standardize(clipped, stats))
     _, assigned, centroids, _ = cl.select_k(points, starts, settings.KMEANS_SEED)
     path = new_run_dir(spark, "model", out_dir)
     cl.save_model(stats, centroids, path)

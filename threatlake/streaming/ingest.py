@@ -1,28 +1,22 @@
 """Structured Streaming ingest of honeypot log lines.
 
-The stream reads finished log files from a directory, one micro-batch at a
-time, and keeps the entity tables current with ``foreachBatch``. Nothing is
-held behind a watermark, so arbitrarily late lines are never dropped:
-
-* each batch writes its *partial state* under ``batch_id=<id>``: per-session
-  first event and last close with their order keys, per-address first and
-  last seen, the batch's login attempts not stored by earlier batches
-  (partitioned by event date, so that check reads only the batch's dates),
-  and command candidates with their order keys;
-* a batch that is re-run after a failure overwrites its own folder, so the
-  result is exactly-once although the sink is at-least-once;
-* the current tables are the merge of all partial states, using the same
-  combinable min/max aggregates as the batch builders, so any split into
-  micro-batches and any restart give the batch result.
-
-Bad lines are counted per batch (``counts``) and skipped; they never stop
-the stream.
+The stream reads finished log files from a directory and keeps everything that the entity
+tables need in Spark's keyed state: one row for each session, address, distinct login attempt,
+distinct command and count. Each line is parsed once and gives a few facts, and a single
+streaming aggregation keeps the first and last fact of every key. So the state grows with the
+entities, not with the number of micro-batches or repeated lines, and only keys that a batch
+touches are written again.
+
+First and last go by the order of events, not of arrival. No watermark drops anything, so any
+split into micro-batches, any delay and any restart give the tables of a batch job.
+
+The current tables are read from the state of the last finished batch. Bad lines are counted
+and skipped; they never stop the stream.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,103 +25,103 @@ from threatlake.operators import events as ev
 from threatlake.operators.reports import five_minute_bucket
 from threatlake.plans.ingest import write_entities
 from threatlake.schemas import LINES
-from threatlake.sources.logs import with_line_numbers
 from threatlake.session import ensure_utc
-from threatlake.sources.tables import read_existing
+from threatlake.sources.logs import with_line_numbers
 
 LOGIN_KEYS = ["session_id", "timestamp", "username", "password", "is_success"]
+#: What tells the rows of the state apart; columns that a kind has no use for are NULL.
+KEYS = "kind string, id string, timestamp timestamp, username string, password string, is_success boolean, prefix string"
 
 
-def stream_lines(spark: SparkSession, source_dir: str, fmt: str = "lines",
-                 max_files_per_trigger: int | None = None, since=None) -> DataFrame:
-    """A streaming frame of log lines from finished files in ``source_dir``.
+def stream_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                 since=None) -> DataFrame:
+    """A streaming frame of log lines from finished Parquet files of (file_name, line_no, line).
 
-    ``fmt="lines"`` reads Parquet files of (file_name, line_no, line);
-    ``fmt="text"`` reads raw rotated log files, whose line numbers are
-    assigned per batch (a file is always read whole by one batch).
-    By default every file is read, history included; with ``since`` (a
-    timestamp or its text) only files modified at or after it are.
+    By default every file is read, history included; with ``since`` (a timestamp or its
+    text) only files modified at or after it are.
     """
     ensure_utc(spark)
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if fmt == "lines":
-        df = reader.schema(LINES).option("recursiveFileLookup", "true").parquet(source_dir)
-        df = df.select(*LINES.fieldNames(), "_metadata")
-    elif fmt == "text":
-        df = reader.option("recursiveFileLookup", "true").text(source_dir).select(
-            "value", "_metadata")
-    else:
-        raise ValueError("fmt must be 'lines' or 'text'")
-    if since is not None:
-        df = df.filter(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
-    return df.drop("_metadata") if fmt == "lines" else df
-
-
-def _flat_session_state(valid: DataFrame) -> DataFrame:
-    return en.session_state(valid)
-
-
-@dataclass
-class StateStore:
-    """Folder layout of the stream's partial states."""
-
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def batch_path(self, name: str, batch_id: int) -> str:
-        return f"{self.path(name)}/batch_id={int(batch_id)}"
-
-    def read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        df = read_existing(spark, self.path(name))
-        if df is not None and before is not None:
-            df = df.filter(F.col("batch_id") < before)
+    df = _files(spark, max_files_per_trigger).schema(LINES).parquet(source_dir).select(*LINES.fieldNames(), "_metadata")
+    return _modified(df, since).drop("_metadata")
+
+
+def _files(spark: SparkSession, max_files_per_trigger: int | None):
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", int(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
+def _modified(df: DataFrame, since) -> DataFrame:
+    if since is None:
         return df
+    return df.filter(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
+
 
+def number_log_files(spark: SparkSession, source_dir: str, lines_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int | None = None, since=None) -> None:
+    """Turn finished raw log files into numbered lines, which ``stream_lines`` can read.
 
-def process_batch(batch: DataFrame, batch_id: int, store: StateStore, fmt: str = "lines") -> None:
-    """Write one micro-batch's partial state; safe to repeat for the same batch id."""
-    spark = batch.sparkSession
+    Every file present now that no earlier call has read is written once, whole. A batch
+    that is run again after a failure replaces what it wrote.
+    """
     ensure_utc(spark)
-    lines = with_line_numbers(batch) if fmt == "text" else batch
-    lines = lines.persist()
-    # Decoded once per batch; a batch is bounded by the trigger's file limit.
-    valid = ev.events_from_lines(lines).persist()
-    try:
-        mode = "overwrite"
-        ev.ingest_counts(lines).write.mode(mode).parquet(store.batch_path("counts", batch_id))
-        _flat_session_state(valid).write.mode(mode).parquet(store.batch_path("sessions", batch_id))
-        en.address_state(valid).write.mode(mode).parquet(store.batch_path("addresses", batch_id))
-        logins = en.dedupe_auth(ev.login_events(valid)).withColumn(
-            "event_date", F.to_date("timestamp"))
-        earlier = store.read(spark, "logins", before=batch_id)
-        if earlier is not None:
-            # A replayed attempt has the same timestamp, so only the dates in this
-            # batch can hold it: the scan of earlier state is pruned to them.
-            dates = [r[0] for r in logins.select("event_date").distinct().collect()]
-            earlier = earlier.filter(F.col("event_date").isin(dates))
-            logins = logins.join(earlier.select(*LOGIN_KEYS), LOGIN_KEYS, "left_anti")
-        logins.write.mode(mode).partitionBy("event_date").parquet(
-            store.batch_path("logins", batch_id))
-        cmds = ev.with_position(ev.command_events(valid)).select(
-            "session_id", "timestamp", en.command_key(F.col("input")).alias("prefix"),
-            "sensor", "is_active", "base_name", "line_no", "input")
-        cmds.write.mode(mode).parquet(store.batch_path("commands", batch_id))
-    finally:
-        valid.unpersist()
-        lines.unpersist()
-
-
-def start_ingest(lines: DataFrame, state_dir: str, checkpoint_dir: str, fmt: str = "lines",
-                 available_now: bool = True, processing_time: str | None = None):
-    """Start the ingest stream; progress is checkpointed in ``checkpoint_dir``."""
-    store = StateStore(state_dir)
-    writer = lines.writeStream.foreachBatch(
-        lambda df, bid: process_batch(df, bid, store, fmt)).option(
-        "checkpointLocation", checkpoint_dir)
+    raw = _modified(_files(spark, max_files_per_trigger).text(source_dir).select("value", "_metadata"), since)
+    query = raw.writeStream.foreachBatch(
+        lambda batch, number: with_line_numbers(batch).write.mode("overwrite").parquet(f"{lines_dir}/batch={number}")
+    ).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def facts(lines: DataFrame) -> DataFrame:
+    """What each line says about its session, address, login or command, and how it counts.
+
+    ``first`` and ``last`` start with the order of the event, so that the least and greatest
+    of them are the first and last event of a key.
+    """
+    decoded = ev.with_order(ev.with_duration(ev.decode_lines(lines)))
+    rows = decoded.withColumns({
+        "valid": F.coalesce(F.col("is_object") & ev.is_valid(), F.lit(False)),
+        "ts": ev.event_time(F.col("timestamp")), "route": ev.route_of(F.col("eventid"))})
+    order = [F.col("ts").alias("o_ts"), F.col("sensor").alias("o_sensor"), F.col("is_active").alias("o_active"),
+             F.col("base_name").alias("o_base"), F.col("line_no").alias("o_line")]
+    seen = F.struct(*order, F.col("ts").alias("end_time"), ev.reported_duration().alias("duration_seconds"))
+    route, valid = F.col("route"), F.col("valid")
+
+    def fact(kind: str, own, first_input=None, last=None, **keys):
+        columns = {"kind": F.lit(kind), "id": own} | keys
+        names = [field.split() for field in KEYS.split(", ")]
+        return F.struct(
+            *(columns.get(name, F.lit(None)).cast(of).alias(name) for name, of in names),
+            F.struct(*order, "src_ip", F.lit(None).cast("string").alias("input") if first_input is None
+                     else first_input.alias("input")).alias("first"),
+            (F.when(F.lit(False), seen) if last is None else last).alias("last"))
+
+    def text(name: str, width: int):
+        return F.substring(F.coalesce(name, F.lit("")), 1, width)
+
+    command = F.coalesce("input", F.lit(""))
+    counted = F.when(~F.col("is_object"), "skipped").when(~valid, "invalid").otherwise(route)
+    every = F.array(
+        fact("count", F.lit("lines")), fact("count", counted),
+        F.when(valid, fact("address", F.col("src_ip"), last=seen)),
+        F.when(valid & (route != "other"), fact("session", F.col("session"), last=F.when(route == "close", seen))),
+        F.when(valid & (route == "login"), fact(
+            "login", F.col("session"), timestamp=F.col("ts"), username=text("username", ev.USERNAME_WIDTH),
+            password=text("password", ev.PASSWORD_WIDTH), is_success=F.col("eventid") == ev.LOGIN_SUCCESS)),
+        F.when(valid & (route == "command"), fact(
+            "command", F.col("session"), command, timestamp=F.col("ts"), prefix=en.command_key(command))))
+    return rows.select(F.explode(F.filter(every, lambda f: f.isNotNull())).alias("fact")).select("fact.*")
+
+
+def entity_state(lines: DataFrame) -> DataFrame:
+    """The state as a table: for each key its first and last fact and their number."""
+    keys = [field.split()[0] for field in KEYS.split(", ")]
+    return facts(lines).groupBy(*keys).agg(F.min("first"), F.max("last"), F.count(F.lit(1)))
+
+
+def start_ingest(lines: DataFrame, state_dir: str, available_now: bool = True, processing_time: str | None = None):
+    """Start the ingest stream; ``state_dir`` keeps its progress and its state."""
+    writer = (entity_state(lines).writeStream.outputMode("update").format("noop")
+              .option("checkpointLocation", state_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -135,16 +129,14 @@ def start_ingest(lines: DataFrame, state_dir: str, checkpoint_dir: str, fmt: str
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        fmt: str = "lines", max_files_per_trigger: int | None = None,
+def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = None,
                         timeout_s: float | None = None, since=None) -> None:
-    """Process every file present now, then stop (a restart resumes from the checkpoint).
+    """Process every file present now, then stop (a restart resumes where the last run ended).
 
     Waits until all of them are done. With ``timeout_s`` a run that takes longer is
     stopped and raises ``TimeoutError``, since its tables lack the files not yet read.
     """
-    q = start_ingest(stream_lines(spark, source_dir, fmt, max_files_per_trigger, since),
-                     state_dir, checkpoint_dir, fmt)
+    q = start_ingest(stream_lines(spark, source_dir, max_files_per_trigger, since), state_dir)
     done = True if q.awaitTermination(timeout_s) is None else not q.isActive
     if not done:
         q.stop()
@@ -157,67 +149,57 @@ def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, ch
 # ---------------------------------------------------------------- current tables
 
 
-def _read_or_empty(spark, store, name, schema):
-    df = store.read(spark, name)
-    return df if df is not None else spark.createDataFrame([], schema)
+def current_state(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
+    """The rows of one kind after the last finished batch; none before the first."""
+    ensure_utc(spark)
+    names = ["first", "last", "n"]
+    try:
+        stored = spark.read.format("statestore").load(state_dir)
+        state = stored.select("key.*", *(F.col(f"value.{was}").alias(name) for was, name in zip(("min", "max", "count"), names)))
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith("STDS_"):
+            raise
+        empty = entity_state(spark.createDataFrame([], LINES))
+        state = empty.toDF(*empty.columns[:-3], *names)
+    return state.where(F.col("kind") == kind)
 
 
 def current_session_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    store = StateStore(state_dir)
-    states = store.read(spark, "sessions")
-    if states is None:
-        return None
-    return en.merge_session_states(states.drop("batch_id"))
+    """First event and last close of each session seen by the stream."""
+    return current_state(spark, state_dir, "session").select(
+        F.col("id").alias("session_id"), "first", F.col("last").alias("last_close"))
 
 
-def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_sessions(spark: SparkSession, state_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Sessions as of now; with ``stored`` ones, those too, closed by what the stream has seen."""
     state = current_session_state(spark, state_dir)
-    if state is None:
-        return spark.createDataFrame([], "session_id string, src_ip string, start_time timestamp, "
-                                         "end_time timestamp, duration_seconds int")
-    return en.sessions_from_state(state)
+    return en.sessions_from_state(state) if stored is None else en.merge_session_state(stored, state)
 
 
-def current_attackers(spark: SparkSession, state_dir: str,
-                      country_ranges: DataFrame | None = None) -> DataFrame:
-    store = StateStore(state_dir)
-    addresses = _read_or_empty(spark, store, "addresses",
-                               "src_ip string, first_seen timestamp, last_seen timestamp, batch_id int")
-    merged = addresses.groupBy("src_ip").agg(F.min("first_seen").alias("first_seen"),
-                                             F.max("last_seen").alias("last_seen"))
-    return en.located_attackers(merged, country_ranges)
+def current_addresses(spark: SparkSession, state_dir: str) -> DataFrame:
+    return current_state(spark, state_dir, "address").select(
+        F.col("id").alias("src_ip"), F.col("first.o_ts").alias("first_seen"), F.col("last.o_ts").alias("last_seen"))
+
+
+def current_attackers(spark: SparkSession, state_dir: str, country_ranges: DataFrame | None = None) -> DataFrame:
+    return en.located_attackers(current_addresses(spark, state_dir), country_ranges)
 
 
 def current_entities(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per address: first and last seen and the sessions it opened."""
-    store = StateStore(state_dir)
-    addresses = _read_or_empty(spark, store, "addresses",
-                               "src_ip string, first_seen timestamp, last_seen timestamp, batch_id int")
-    merged = addresses.groupBy("src_ip").agg(F.min("first_seen").alias("first_seen"),
-                                             F.max("last_seen").alias("last_seen"))
-    sessions = current_sessions(spark, state_dir)
-    opened = sessions.groupBy("src_ip").agg(F.count(F.lit(1)).alias("n_sessions"))
-    return merged.join(opened, "src_ip", "left").select(
+    opened = current_sessions(spark, state_dir).groupBy("src_ip").agg(F.count(F.lit(1)).alias("n_sessions"))
+    return current_addresses(spark, state_dir).join(opened, "src_ip", "left").select(
         "src_ip", "first_seen", "last_seen",
         F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"))
 
 
 def current_logins(spark: SparkSession, state_dir: str) -> DataFrame:
-    store = StateStore(state_dir)
-    logins = _read_or_empty(spark, store, "logins",
-                            "session_id string, timestamp timestamp, username string, "
-                            "password string, is_success boolean, batch_id int")
-    # Batches store only attempts unseen before them; distinct guards a re-run overlap.
-    return logins.select(*LOGIN_KEYS).dropDuplicates(LOGIN_KEYS)
+    return current_state(spark, state_dir, "login").withColumnRenamed("id", "session_id").select(*LOGIN_KEYS)
 
 
 def current_commands(spark: SparkSession, state_dir: str) -> DataFrame:
-    store = StateStore(state_dir)
-    cmds = store.read(spark, "commands")
-    if cmds is None:
-        return spark.createDataFrame([], "session_id string, timestamp timestamp, prefix string, "
-                                         "input string")
-    return en.dedupe_commands(cmds.drop("batch_id"))
+    return current_state(spark, state_dir, "command").select(
+        F.col("id").alias("session_id"), "timestamp", "prefix", F.col("first.input").alias("input"))
 
 
 def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
@@ -232,14 +214,22 @@ def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
         current_logins(spark, state_dir), current_commands(spark, state_dir), out_dir)
 
 
+def check_sessions(found: DataFrame, stored: DataFrame, lines: DataFrame) -> None:
+    """Raise ``ValueError`` unless ``found`` equals a batch merge of ``lines`` into ``stored`` sessions."""
+    expected = en.merge_sessions(stored, ev.events_from_lines(lines)).select(*found.columns)
+    sides = (found.withColumn("side", F.lit(1)).unionByName(expected.withColumn("side", F.lit(-1)))
+             .groupBy(*found.columns).agg(F.sum("side").alias("more")).where("more != 0"))
+    wrong = sides.count()
+    if wrong:
+        raise ValueError(f"{wrong} session rows differ between the stream and the batch merge")
+
+
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    store = StateStore(state_dir)
-    counts = _read_or_empty(spark, store, "counts", "category string, n bigint, batch_id int")
-    return counts.groupBy("category").agg(F.sum("n").cast("bigint").alias("n"))
+    return current_state(spark, state_dir, "count").select(F.col("id").alias("category"), "n")
 
 
 def current_attack_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Five-minute session-start counts from the merged session starts."""
+    """Five-minute session-start counts from the current session starts."""
     sessions = current_sessions(spark, state_dir)
     return sessions.groupBy(five_minute_bucket(F.col("start_time")).alias("time")).agg(
         F.count(F.lit(1)).alias("attacks"))
