@@ -19,8 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlake.session import ensure_checkpoint_dir
+
 #: Lexicon terms that share a row of the lexicon's table, on average.
 ROW_TERMS = 64
+#: Bytes of a row; what it has no room for stands in the next one.
+ROW_BYTES = 4 * 72
 LEXICONS = 16
 #: Shares of all documents between which a lexicon term's frequency lies, at least two documents.
 BAND = (0.00001, 0.05)
@@ -39,38 +43,51 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class Lexicon(NamedTuple):
-    """Terms in a table of equally wide rows: a term's remainder names its row, which holds four of its bytes.
+    """Terms in a table of equally wide rows.
 
-    A term outside the band has all of them in common with one of its row once in millions of times.
+    A term's remainder names its row, and four of its bytes stand there or in the next row. A term outside
+    the band has all of them in common with one that stands there once in millions of times.
     """
 
     table: bytes
     rows: int
-    width: int
 
     def holds(self, term: Column) -> Column:
-        at = F.pmod(term, F.lit(self.rows)).cast("int") * self.width + 1
-        return F.contains(F.substring(F.lit(self.table), at, F.lit(self.width)), tag(term))
+        at = F.pmod(term, F.lit(self.rows)).cast("int") * ROW_BYTES + 1
+        return F.contains(F.substring(F.lit(self.table), at, F.lit(2 * ROW_BYTES)), F.unhex(tag(term)))
 
 
 def tag(term: Column) -> Column:
-    """The first four bytes of a term; the first bit is always set, which keeps leading zeros."""
-    return F.unhex(F.substring(F.hex(term.bitwiseOR(F.lit(-(1 << 63)))), 1, 8))
+    """The first four bytes of a term in hexadecimal; the first bit is always set, which keeps leading zeros."""
+    return F.substring(F.hex(term.bitwiseOR(F.lit(-(1 << 63)))), 1, 8)
+
+
+def laid_out(own: dict[int, bytes], rows: int) -> bytes | None:
+    """The table of ``rows`` rows and one more; None if something would stand too far from its row."""
+    table, over = [], b""
+    for row in range(rows + 1):
+        if len(over) > ROW_BYTES:
+            return None
+        held = over + own.get(row, b"")
+        table.append(held[:ROW_BYTES].ljust(ROW_BYTES, b"\0"))
+        over = held[ROW_BYTES:]
+    return None if over else b"".join(table)
 
 
 def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> Lexicon:
     """The terms whose frequency over all documents is in the band."""
+    ensure_checkpoint_dir(documents.sparkSession)
     total = documents.count()
     counted = (documents.select(F.explode(terms(F.col(text))).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    pages = (counted.where(F.col("n").between(max(2, band[0] * total), max(2, band[1] * total)))
-             .groupBy(F.pmod("term", F.lit(4096))).agg(F.collect_list("term").alias("page")))
-    known = [term for row in pages.collect() for term in row.page]
-    own = [bytearray() for _ in range(1 + len(known) // ROW_TERMS)]
-    for term in known:
-        own[term % len(own)] += (term >> 32 & 0xFFFFFFFF | 1 << 31).to_bytes(4)
-    width = max(1, *map(len, own))
-    return Lexicon(b"".join(row.ljust(width, b"\0") for row in own), len(own), width)
+    known = counted.where(F.col("n").between(max(2, band[0] * total), max(2, band[1] * total))).select("term").checkpoint()
+    rows, table = 1 + known.count() // ROW_TERMS, None
+    while table is None:
+        tags = known.groupBy(F.pmod("term", F.lit(rows)).alias("row")).agg(F.collect_list(tag(F.col("term"))).alias("tags"))
+        own = {r.row: bytes(r.tags) for r in tags.select("row", F.unhex(F.array_join("tags", "")).alias("tags")).collect()}
+        table = laid_out(own, rows)
+        rows += 0 if table else 1 + rows // 8
+    return Lexicon(table, rows)
 
 
 def fingerprint(text: str | Column, known: Lexicon) -> Column:
