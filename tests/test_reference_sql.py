@@ -4,10 +4,10 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.reference import diff, duckdb_rows
-from threatlake.plans import forecasting, geolocation, ingest, investigation, reporting, scoring
+from threatlake.plans import forecasting, geolocation, ingest, integrity, investigation, reporting, scoring
 from threatlake.plans.sql import reference_sql
 
-MODULES = (ingest, geolocation, reporting, forecasting, scoring, investigation)
+MODULES = (ingest, geolocation, reporting, forecasting, scoring, investigation, integrity)
 
 
 def job(name):
