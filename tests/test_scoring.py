@@ -134,6 +134,34 @@ def test_several_labellings_in_one_pass_match_brute_force(spark):
     assert got[2] is None
 
 
+def test_repeated_points_weigh_in_as_if_written_out(spark):
+    rng = np.random.default_rng(5)
+    distinct = rng.normal(size=(40, 6))
+    x = distinct[rng.integers(0, 40, 300)]
+    labels = (x[:, 0] > 0).astype(int) + 2 * (rng.random(300) < 0.3)  # equal points may be in two clusters
+    rows = [(f"p{i}", int(labels[i]), *map(float, x[i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "src_ip string, label int, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    got = cl.silhouette(df, "label", block_size=16).first()
+    assert got.silhouette == pytest.approx(brute_silhouette(x, labels))
+    assert cl.silhouette_points(df, ["label"]).count() == len({(*v, l) for v, l in zip(map(tuple, x), labels)})
+    empty = cl.silhouette(df.limit(0), "label").first()
+    assert (empty.silhouette, empty.n_points, empty.n_clusters) == (None, 0, 0)
+
+
+def test_estimated_silhouette_states_its_error(spark):
+    rng = np.random.default_rng(3)
+    labels = np.repeat([0, 1, 2], [1500, 600, 4])  # the smallest cluster must not be missed
+    x = rng.normal(size=(len(labels), 6)) + labels[:, None] * 1.5
+    rows = [(f"p{i}", int(labels[i]), *map(float, x[i])) for i in range(len(labels))]
+    df = spark.createDataFrame(rows, "src_ip string, label int, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    exact = brute_silhouette(x, labels)
+    got = cl.approx_silhouette(df, per_cluster=300).first()
+    assert got.n_points == len(labels) and 0 < got.error < 0.05
+    assert abs(got.silhouette - exact) <= got.error
+    whole = cl.approx_silhouette(df, per_cluster=2000).first()
+    assert whole.silhouette == pytest.approx(exact) and whole.error == 0
+
+
 def test_saved_model_predicts_the_same(spark, scratch):
     pts = planted(spark).drop("truth")
     stats = ft.scaler_stats(pts)

@@ -82,7 +82,7 @@ def silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, root: str) -> DataFrame:
     points = _standardized(spark, root)
-    return cl.approx_silhouette(_stored_labels(spark, root, points), "label")
+    return cl.approx_silhouette(_stored_labels(spark, root, points), "label").select("silhouette", "n_points")
 
 
 def select_k(spark: SparkSession, root: str, starts: int = settings.KMEANS_STARTS) -> DataFrame:
