@@ -108,16 +108,17 @@ def log_minmax(features: DataFrame) -> DataFrame:
                            _minmax("total_commands", stats).alias("commands_scaled"))
 
 
-def risk_score(features: DataFrame) -> DataFrame:
-    """Weighted 0-100 risk, relative to the current population, 2 decimals half to even.
+def risk_of(sessions_scaled, commands_scaled, success_rate):
+    """100 * (0.4 scaled sessions + 0.3 scaled commands + 0.3 clip(success_rate, 0, 1)), 2 decimals half to even."""
+    rate = F.least(F.greatest(success_rate, F.lit(0.0)), F.lit(1.0))
+    return round_half_even((sessions_scaled * 0.4 + commands_scaled * 0.3 + rate * 0.3) * 100, 2)
 
-    100 * (0.4 mm(ln(1+sessions)) + 0.3 mm(ln(1+commands)) + 0.3 clip(success_rate, 0, 1)).
-    """
+
+def risk_score(features: DataFrame) -> DataFrame:
+    """Weighted 0-100 risk, relative to the current population: sessions and commands are scaled as ln(1 + x)."""
     stats = minmax_stats(features, ["total_sessions", "total_commands"])
-    rate = F.least(F.greatest(F.col("success_rate"), F.lit(0.0)), F.lit(1.0))
-    raw = (_minmax("total_sessions", stats) * 0.4 + _minmax("total_commands", stats) * 0.3
-           + rate * 0.3) * 100
-    return features.select("src_ip", round_half_even(raw, 2).alias("risk_score"))
+    return features.select("src_ip", risk_of(_minmax("total_sessions", stats), _minmax("total_commands", stats),
+                                             F.col("success_rate")).alias("risk_score"))
 
 
 def exact_quantiles(df: DataFrame, cols, q: float) -> dict:

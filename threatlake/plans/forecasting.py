@@ -83,6 +83,12 @@ def country_baseline_forecast(spark: SparkSession, root: str, as_of=AS_OF,
     return fc.baseline_forecast(sr.hourly_volume(logins, ["country"]), as_of, hours, ["country"])
 
 
+def backtest_forecasts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Errors of each country's baseline forecasts, remade at every past hour, by horizon."""
+    logins = login_countries(_auth(spark, root), read_table(spark, root, "sessions"), read_table(spark, root, "attackers"))
+    return fc.backtest(sr.login_series(logins, as_of, ["country"]), ["country"])
+
+
 def country_forecast(spark: SparkSession, root: str, as_of=AS_OF, hours: int = H,
                      model="ar") -> DataFrame:
     """The forecasting job's model choice for every attacking country in one job.

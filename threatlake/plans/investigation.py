@@ -85,3 +85,21 @@ def attack_campaigns(spark: SparkSession, root: str) -> DataFrame:
             .join(sizes, "component")
             .select("src_ip", F.expr("substring(component, 2)").alias("campaign"), "hosts_used",
                     "campaign_addresses", "campaign_hosts"))
+
+
+def attack_playbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions grouped by the script of commands that they ran, to tell a bot across its addresses.
+
+    Bots number their files and hosts, so a run of digits counts as a single ``0``. A script is
+    all commands of one session, so a session's commands come together in one row. Sessions are
+    counted per script and address first: a script that most sessions share stays cheap.
+    """
+    typed = F.array_sort(F.collect_list(F.struct("timestamp", "cmd_id", "input")))
+    scripts = (read_table(spark, root, "commands").groupBy("session_id").agg(typed.alias("typed")).select(
+        "session_id", F.regexp_replace(F.array_join(F.col("typed.input"), "\n"), "[0-9]+", "0").alias("script")))
+    per_address = (scripts.join(read_table(spark, root, "sessions", ["session_id", "src_ip", "start_time"]), "session_id")
+                   .groupBy("script", "src_ip").agg(F.count(F.lit(1)).alias("n"), F.min("start_time").alias("first_seen"),
+                                                    F.max("start_time").alias("last_seen")))
+    return per_address.groupBy("script").agg(
+        F.sum("n").alias("sessions"), F.count("src_ip").alias("addresses"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from threatlake import settings
 from threatlake.operators import clustering as cl
 from threatlake.operators import features as ft
+from threatlake.operators import history
 from threatlake.session import ensure_checkpoint_dir
-from threatlake.sources.storage import new_run_dir, write_table
+from threatlake.sources.storage import new_run_dir, read_days, store_days, write_table
 from threatlake.sources.tables import read_table
 
 
@@ -178,3 +179,10 @@ def save_load_model(spark: SparkSession, root: str, out_dir: str | None = None,
     return assigned.select("src_ip", F.col("cluster").alias("fitted_cluster")).join(
         again.select("src_ip", F.col("cluster").alias("reloaded_cluster")), "src_ip")
 
+
+
+def risk_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every attacker's risk at the end of every day, written by day and read back."""
+    path = f"{new_run_dir(spark, 'history', out_dir)}/risk_history.parquet"
+    store_days(history.risk_history(*_tables(spark, root)), path, "day")
+    return read_days(spark, path).select("day", "src_ip", "risk_score", "change")
