@@ -8,6 +8,7 @@ part files of an existing table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from threatlake.session import shared_dir
 from threatlake.sources.tables import read_existing
 
 
+#: The folder name of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
 def new_run_dir(spark: SparkSession, kind: str, out_dir: str | None = None) -> str:
     """A folder no earlier run has used: ``<base>/<kind>/<uuid>``."""
     base = (out_dir or shared_dir(spark)).rstrip("/")
@@ -52,22 +57,25 @@ def read_days(spark: SparkSession, path: str, first: str | None = None, last: st
     newest: dict = {}
     for day, version in _stored_days(spark, path, first, last):
         newest[day] = max(version, newest.get(day, 0))
-    folders = [f"{path}/day={day or '__HIVE_DEFAULT_PARTITION__'}/version={v}" for day, v in newest.items()]
+    folders = [f"{path}/day={day}/version={v}" for day, v in newest.items()]
     if not folders:
         return spark.read.parquet(path).where(F.lit(False)).drop("version")
     return spark.read.option("basePath", path).parquet(*folders).drop("version")
 
 
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that rows are stored for at ``path``, in order; no table file is opened for it."""
+    return sorted({day for day, _ in _stored_days(spark, path) if day != NO_DAY})
+
+
 def _stored_days(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> list:
-    """Days and versions there are at ``path``, read from folder names; one row for each."""
+    """Days and versions there are at ``path``, read from folder names."""
     rows = read_existing(spark, path)
-    if rows is None:
-        return []
-    if first is not None:
-        rows = rows.where(F.col("day") >= F.to_date(F.lit(first)))
-    if last is not None:
-        rows = rows.where(F.col("day") <= F.to_date(F.lit(last)))
-    return [(r.day, r.version) for r in rows.select("day", "version").distinct().collect()]
+    folders = {file.rsplit("/", 1)[0] for file in rows.inputFiles()} if rows is not None else ()
+    found = [re.search(r"day=([^/]+)/version=(\d+)$", folder).groups() for folder in folders]
+    whole = first is None and last is None
+    return [(day, int(version)) for day, version in found
+            if whole or (day != NO_DAY and (first or day) <= day <= (last or day))]
 
 
 def append_table(df: DataFrame, path: str) -> None:
