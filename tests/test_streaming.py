@@ -100,6 +100,21 @@ def test_state_grows_with_entities_not_with_batches(spark, scratch):
     assert len(set(sizes)) == 1
 
 
+def test_state_is_kept_on_disk_and_counts_every_line_once(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_part(spark, src, "part", "trap-01/cowrie.json", EDGE_LINES)
+    st.run_until_caught_up(spark, src, state)
+    with open(f"{state}/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    # A line is a row for each entity it tells of; only lines that no entity stands for add a count.
+    lines = spark.createDataFrame([("trap-01/cowrie.json", i, x) for i, x in enumerate(EDGE_LINES, 1)],
+                                  "file_name string, line_no bigint, line string")
+    expected = {r.category: r.n for r in ev.ingest_counts(lines).collect()}
+    assert {r.category: r.n for r in st.current_counts(spark, state).collect()} == expected
+    rows = {r.kind: r["count"] for r in st.facts(lines).groupBy("kind").count().collect()}
+    assert rows["count"] == expected["skipped"] + expected["invalid"] + expected["close"]
+
+
 def test_late_closes_reach_stored_sessions(spark, scratch):
     src, state = f"{scratch}/in", f"{scratch}/state"
     schema = "session_id string, src_ip string, start_time timestamp, end_time timestamp, duration_seconds int"

@@ -82,9 +82,11 @@ def _filled(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def is_valid() -> Column:
+def is_valid(ts: Column | None = None) -> Column:
+    """Whether the required fields are there and the time parses; ``ts`` is that time if known."""
+    ts = event_time(F.col("timestamp")) if ts is None else ts
     return (_filled("eventid") & _filled("session") & _filled("src_ip") & _filled("timestamp")
-            & event_time(F.col("timestamp")).isNotNull())
+            & ts.isNotNull())
 
 
 def with_position(df: DataFrame) -> DataFrame:

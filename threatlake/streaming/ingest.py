@@ -27,10 +27,12 @@ from threatlake.plans.ingest import write_entities
 from threatlake.schemas import LINES
 from threatlake.session import ensure_utc
 from threatlake.sources.logs import with_line_numbers
+from threatlake.sources.storage import write_table
 
 LOGIN_KEYS = ["session_id", "timestamp", "username", "password", "is_success"]
 #: What tells the rows of the state apart; columns that a kind has no use for are NULL.
-KEYS = "kind string, id string, timestamp timestamp, username string, password string, is_success boolean, prefix string"
+#: The column with the most values comes first, since rows are sorted by these.
+KEYS = "id string, kind string, timestamp timestamp, username string, password string, is_success boolean, prefix string"
 
 
 def stream_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -75,41 +77,45 @@ def facts(lines: DataFrame) -> DataFrame:
     """What each line says about its session, address, login or command, and how it counts.
 
     ``first`` and ``last`` start with the order of the event, so that the least and greatest
-    of them are the first and last event of a key.
+    of them are the first and last event of a key. Kinds that are only counted have neither.
     """
     decoded = ev.with_order(ev.with_duration(ev.decode_lines(lines)))
-    rows = decoded.withColumns({
-        "valid": F.coalesce(F.col("is_object") & ev.is_valid(), F.lit(False)),
-        "ts": ev.event_time(F.col("timestamp")), "route": ev.route_of(F.col("eventid"))})
-    order = [F.col("ts").alias("o_ts"), F.col("sensor").alias("o_sensor"), F.col("is_active").alias("o_active"),
-             F.col("base_name").alias("o_base"), F.col("line_no").alias("o_line")]
-    seen = F.struct(*order, F.col("ts").alias("end_time"), ev.reported_duration().alias("duration_seconds"))
-    route, valid = F.col("route"), F.col("valid")
-
-    def fact(kind: str, own, first_input=None, last=None, **keys):
-        columns = {"kind": F.lit(kind), "id": own} | keys
-        names = [field.split() for field in KEYS.split(", ")]
-        return F.struct(
-            *(columns.get(name, F.lit(None)).cast(of).alias(name) for name, of in names),
-            F.struct(*order, "src_ip", F.lit(None).cast("string").alias("input") if first_input is None
-                     else first_input.alias("input")).alias("first"),
-            (F.when(F.lit(False), seen) if last is None else last).alias("last"))
+    timed = decoded.withColumns({"ts": ev.event_time(F.col("timestamp")), "route": ev.route_of(F.col("eventid"))})
+    rows = timed.withColumn("valid", F.coalesce(F.col("is_object") & ev.is_valid(F.col("ts")), F.lit(False)))
+    kind, route, valid = F.col("kind"), F.col("route"), F.col("valid")
+
+    def kinds(*names: str):
+        return F.array(*map(F.lit, names))
+
+    # Only names are exploded; a row's columns are computed for its own kind. Lines that other
+    # rows don't tell apart are counted by a row of their own.
+    rows = rows.withColumn("kind", F.explode(
+        F.when(~valid, kinds("count"))
+        .when(route == "other", kinds("address"))
+        .when(route == "connect", kinds("address", "session"))
+        .when(route == "close", kinds("address", "session", "count"))
+        .otherwise(F.array(F.lit("address"), F.lit("session"), route))))
 
     def text(name: str, width: int):
-        return F.substring(F.coalesce(name, F.lit("")), 1, width)
+        return F.when(kind == "login", F.substring(F.coalesce(name, F.lit("")), 1, width))
 
-    command = F.coalesce("input", F.lit(""))
+    command = F.when(kind == "command", F.coalesce("input", F.lit("")))
     counted = F.when(~F.col("is_object"), "skipped").when(~valid, "invalid").otherwise(route)
-    every = F.array(
-        fact("count", F.lit("lines")), fact("count", counted),
-        F.when(valid, fact("address", F.col("src_ip"), last=seen)),
-        F.when(valid & (route != "other"), fact("session", F.col("session"), last=F.when(route == "close", seen))),
-        F.when(valid & (route == "login"), fact(
-            "login", F.col("session"), timestamp=F.col("ts"), username=text("username", ev.USERNAME_WIDTH),
-            password=text("password", ev.PASSWORD_WIDTH), is_success=F.col("eventid") == ev.LOGIN_SUCCESS)),
-        F.when(valid & (route == "command"), fact(
-            "command", F.col("session"), command, timestamp=F.col("ts"), prefix=en.command_key(command))))
-    return rows.select(F.explode(F.filter(every, lambda f: f.isNotNull())).alias("fact")).select("fact.*")
+    order = [F.col("ts").alias("o_ts"), F.col("sensor").alias("o_sensor"), F.col("is_active").alias("o_active"),
+             F.col("base_name").alias("o_base"), F.col("line_no").alias("o_line")]
+    columns = {
+        "id": F.when(kind == "count", counted).when(kind == "address", F.col("src_ip")).otherwise(F.col("session")),
+        "kind": kind,
+        "timestamp": F.when(kind.isin("login", "command"), F.col("ts")),
+        "username": text("username", ev.USERNAME_WIDTH),
+        "password": text("password", ev.PASSWORD_WIDTH),
+        "is_success": F.when(kind == "login", F.col("eventid") == ev.LOGIN_SUCCESS),
+        "prefix": en.command_key(command),
+        "first": F.when(kind.isin("address", "session", "command"),
+                        F.struct(*order, "src_ip", command.alias("input"))),
+        "last": F.when((kind == "address") | ((kind == "session") & (route == "close")),
+                       F.struct(*order, F.col("ts").alias("end_time"), ev.reported_duration().alias("duration_seconds")))}
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def entity_state(lines: DataFrame) -> DataFrame:
@@ -118,8 +124,26 @@ def entity_state(lines: DataFrame) -> DataFrame:
     return facts(lines).groupBy(*keys).agg(F.min("first"), F.max("last"), F.count(F.lit(1)))
 
 
+#: The state lives on the executors' disks, within bounded memory, instead of in their heaps.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _use_state_store(spark: SparkSession) -> None:
+    """Set ``STATE_STORE`` but for what the session sets itself."""
+    for name, value in STATE_STORE.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def start_ingest(lines: DataFrame, state_dir: str, available_now: bool = True, processing_time: str | None = None):
     """Start the ingest stream; ``state_dir`` keeps its progress and its state."""
+    _use_state_store(lines.sparkSession)
     writer = (entity_state(lines).writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", state_dir))
     if available_now:
@@ -149,8 +173,8 @@ def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, ma
 # ---------------------------------------------------------------- current tables
 
 
-def current_state(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
-    """The rows of one kind after the last finished batch; none before the first."""
+def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rows of the state after the last finished batch; none before the first."""
     ensure_utc(spark)
     names = ["first", "last", "n"]
     try:
@@ -161,13 +185,30 @@ def current_state(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
             raise
         empty = entity_state(spark.createDataFrame([], LINES))
         state = empty.toDF(*empty.columns[:-3], *names)
-    return state.where(F.col("kind") == kind)
+    return state
+
+
+def _session_state(state: DataFrame) -> DataFrame:
+    return state.where("kind = 'session'").select(F.col("id").alias("session_id"), "first", F.col("last").alias("last_close"))
+
+
+def _addresses(state: DataFrame) -> DataFrame:
+    return state.where("kind = 'address'").select(
+        F.col("id").alias("src_ip"), F.col("first.o_ts").alias("first_seen"), F.col("last.o_ts").alias("last_seen"))
+
+
+def _logins(state: DataFrame) -> DataFrame:
+    return state.where("kind = 'login'").withColumnRenamed("id", "session_id").select(*LOGIN_KEYS)
+
+
+def _commands(state: DataFrame) -> DataFrame:
+    return state.where("kind = 'command'").select(
+        F.col("id").alias("session_id"), "timestamp", "prefix", F.col("first.input").alias("input"))
 
 
 def current_session_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """First event and last close of each session seen by the stream."""
-    return current_state(spark, state_dir, "session").select(
-        F.col("id").alias("session_id"), "first", F.col("last").alias("last_close"))
+    return _session_state(current_state(spark, state_dir))
 
 
 def current_sessions(spark: SparkSession, state_dir: str, stored: DataFrame | None = None) -> DataFrame:
@@ -177,8 +218,7 @@ def current_sessions(spark: SparkSession, state_dir: str, stored: DataFrame | No
 
 
 def current_addresses(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_state(spark, state_dir, "address").select(
-        F.col("id").alias("src_ip"), F.col("first.o_ts").alias("first_seen"), F.col("last.o_ts").alias("last_seen"))
+    return _addresses(current_state(spark, state_dir))
 
 
 def current_attackers(spark: SparkSession, state_dir: str, country_ranges: DataFrame | None = None) -> DataFrame:
@@ -186,20 +226,21 @@ def current_attackers(spark: SparkSession, state_dir: str, country_ranges: DataF
 
 
 def current_entities(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per address: first and last seen and the sessions it opened."""
-    opened = current_sessions(spark, state_dir).groupBy("src_ip").agg(F.count(F.lit(1)).alias("n_sessions"))
-    return current_addresses(spark, state_dir).join(opened, "src_ip", "left").select(
-        "src_ip", "first_seen", "last_seen",
-        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"))
+    """Per address: first and last seen and the sessions it opened, from one pass over the state."""
+    address, session = F.col("kind") == "address", F.col("kind") == "session"
+    return current_state(spark, state_dir).where(address | session).groupBy(
+        F.when(address, F.col("id")).otherwise(F.col("first.src_ip")).alias("src_ip")).agg(
+        F.min(F.when(address, F.col("first.o_ts"))).alias("first_seen"),
+        F.max(F.when(address, F.col("last.o_ts"))).alias("last_seen"),
+        F.count_if(session).alias("n_sessions"))
 
 
 def current_logins(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_state(spark, state_dir, "login").withColumnRenamed("id", "session_id").select(*LOGIN_KEYS)
+    return _logins(current_state(spark, state_dir))
 
 
 def current_commands(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_state(spark, state_dir, "command").select(
-        F.col("id").alias("session_id"), "timestamp", "prefix", F.col("first.input").alias("input"))
+    return _commands(current_state(spark, state_dir))
 
 
 def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
@@ -207,11 +248,12 @@ def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
     """Write attackers, sessions, auth_attempts and commands as of now; return their paths.
 
     The tables equal those that a backfill of the same lines writes. ``out_dir`` must not
-    hold them yet, so readers of an earlier version are not disturbed.
+    hold them yet, so readers of an earlier version are not disturbed. The state is read
+    once, into a copy by kind from which every table is built.
     """
-    return write_entities(
-        current_attackers(spark, state_dir, country_ranges), current_sessions(spark, state_dir),
-        current_logins(spark, state_dir), current_commands(spark, state_dir), out_dir)
+    state = spark.read.parquet(write_table(current_state(spark, state_dir), out_dir, "state", partition_by=["kind"]))
+    return write_entities(en.located_attackers(_addresses(state), country_ranges),
+                          en.sessions_from_state(_session_state(state)), _logins(state), _commands(state), out_dir)
 
 
 def check_sessions(found: DataFrame, stored: DataFrame, lines: DataFrame) -> None:
@@ -225,7 +267,23 @@ def check_sessions(found: DataFrame, stored: DataFrame, lines: DataFrame) -> Non
 
 
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_state(spark, state_dir, "count").select(F.col("id").alias("category"), "n")
+    """Lines read, and how many of them were skipped, invalid or of each route; none are left out.
+
+    Every valid line counts for its address and every routed one for its session, so connects
+    and unrouted lines are what the other kinds leave of them.
+    """
+    state = current_state(spark, state_dir)
+
+    def n(kind: str, of: str | None = None):
+        counted = F.col("kind") == kind if of is None else (F.col("kind") == kind) & (F.col("id") == of)
+        return F.coalesce(F.sum(F.when(counted, F.col("n"))), F.lit(0))
+
+    skipped, invalid, close = (n("count", of) for of in ("skipped", "invalid", "close"))
+    counts = state.agg(
+        (skipped + invalid + n("address")).alias("lines"), skipped.alias("skipped"), invalid.alias("invalid"),
+        (n("session") - n("login") - n("command") - close).alias("connect"), n("login").alias("login"),
+        n("command").alias("command"), close.alias("close"), (n("address") - n("session")).alias("other"))
+    return counts.unpivot([], counts.columns, "category", "n")
 
 
 def current_attack_counts(spark: SparkSession, state_dir: str) -> DataFrame:
