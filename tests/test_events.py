@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.edge_log import edge_frame
@@ -189,3 +190,12 @@ def test_line_numbers_hold_across_splits_and_join_paths(spark, scratch, monkeypa
             assert all(r.line == f'{{"n":{r.line_no}}}' for r in rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_counting_lines_parses_each_time_once(spark, capsys):
+    counted = ev.events_from_lines(edge_frame(spark), Observation("lines"))
+    counted.explain()
+    assert capsys.readouterr().out.count("gettimestamp(") == 1
+    plain = ev.events_from_lines(edge_frame(spark))
+    assert counted.schema == plain.schema
+    assert sorted(counted.collect(), key=str) == sorted(plain.collect(), key=str)

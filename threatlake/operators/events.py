@@ -132,7 +132,17 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 
 def events_from_lines(lines: DataFrame, counted: Observation | None = None, extra=()) -> DataFrame:
-    return valid_events(parse_events(lines, counted, extra))
+    """``valid_events`` of log lines; ``counted`` takes the counts of ``ingest_counts`` on the way."""
+    if counted is None:
+        return valid_events(parse_events(lines, extra=extra))
+    # The time and route that the counts need are kept for the events.
+    ts, route = F.col("ts"), F.col("route")
+    decoded = decode_lines(lines, (*EVENT_FIELDS, *extra)).withColumns(
+        {"ts": event_time(F.col("timestamp")), "route": route_of(F.col("eventid"))})
+    decoded = decoded.withColumn("valid", F.coalesce(F.col("is_object") & is_valid(ts), F.lit(False)))
+    valid = decoded.observe(counted, *_line_counts(F.col("valid"), route)).filter("valid")
+    return with_order(with_duration(valid)).select(
+        "file_name", "line_no", *EVENT_FIELDS, *extra, "has_duration", "ts", "sensor", "base_name", "is_active", "route")
 
 
 def login_events(valid: DataFrame) -> DataFrame:
@@ -183,9 +193,14 @@ def event_times(lines: DataFrame) -> DataFrame:
         event_time(F.col("timestamp")).alias("ts"))
 
 
-def _line_counts() -> list[Column]:
-    """Counts over decoded lines: all, skipped, invalid, and valid ones per route."""
-    object_, valid, route = F.col("is_object"), is_valid(), route_of(F.col("eventid"))
+def _line_counts(valid: Column | None = None, route: Column | None = None) -> list[Column]:
+    """Counts over decoded lines: all, skipped, invalid, and valid ones per route.
+
+    ``valid`` and ``route`` are columns that hold these already.
+    """
+    object_ = F.col("is_object")
+    valid = is_valid() if valid is None else valid
+    route = route_of(F.col("eventid")) if route is None else route
     return [F.count(F.lit(1)).alias("lines"), F.count_if(~object_).alias("skipped"),
             F.count_if(object_ & ~valid).alias("invalid"),
             *[F.count_if(object_ & valid & (route == r)).alias(r) for r in (*ROUTES, "other")]]
