@@ -17,7 +17,7 @@ and skipped; they never stop the stream.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.operators import entities as en
@@ -258,7 +258,9 @@ def publish_tables(spark: SparkSession, state_dir: str, out_dir: str,
 
 def check_sessions(found: DataFrame, stored: DataFrame, lines: DataFrame) -> None:
     """Raise ``ValueError`` unless ``found`` equals a batch merge of ``lines`` into ``stored`` sessions."""
-    expected = en.merge_sessions(stored, ev.events_from_lines(lines)).select(*found.columns)
+    # Counting the lines on the way keeps Spark from parsing each one again to filter it.
+    events = ev.events_from_lines(lines, Observation("checked lines"))
+    expected = en.merge_sessions(stored, events).select(*found.columns)
     sides = (found.withColumn("side", F.lit(1)).unionByName(expected.withColumn("side", F.lit(-1)))
              .groupBy(*found.columns).agg(F.sum("side").alias("more")).where("more != 0"))
     wrong = sides.count()
