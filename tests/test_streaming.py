@@ -115,6 +115,21 @@ def test_state_is_kept_on_disk_and_counts_every_line_once(spark, scratch):
     assert rows["count"] == expected["skipped"] + expected["invalid"] + expected["close"]
 
 
+def test_parts_of_the_state_follow_the_cores_not_the_shuffle_partitions(spark, scratch):
+    src, state, name = f"{scratch}/in", f"{scratch}/state", "spark.sql.shuffle.partitions"
+    write_part(spark, src, "part", "trap-01/cowrie.json", EDGE_LINES)
+    was = spark.conf.get(name)
+    spark.conf.set(name, 60)
+    try:
+        st.run_until_caught_up(spark, src, state)
+        assert spark.conf.get(name) == "60"
+    finally:
+        spark.conf.set(name, was)
+    parts = [part for part in os.listdir(f"{state}/state/0") if part.isdigit()]
+    assert len(parts) == max(st.STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)
+    assert rows(st.current_sessions(spark, state)) == rows(batch_result(spark, [("trap-01/cowrie.json", 1, EDGE_LINES)])[1])
+
+
 def test_late_closes_reach_stored_sessions(spark, scratch):
     src, state = f"{scratch}/in", f"{scratch}/state"
     schema = "session_id string, src_ip string, start_time timestamp, end_time timestamp, duration_seconds int"

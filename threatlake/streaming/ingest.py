@@ -16,6 +16,8 @@ and skipped; they never stop the stream.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -141,16 +143,39 @@ def _use_state_store(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+#: The state has no more parts than this, or than two for each core if there are more.
+STATE_PARTS = 24
+
+
+@contextmanager
+def _bounded_parts(spark: SparkSession):
+    """Streams started inside keep their state in a number of parts that suits the cores.
+
+    Every micro-batch opens and commits each part, however few rows it has. Shuffle partitions
+    are set by the size of whole tables, so with one part for each of them this would take
+    longer than the rows do.
+    """
+    name = "spark.sql.shuffle.partitions"
+    was = spark.conf.get(name)
+    spark.conf.set(name, min(int(was), max(STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, was)
+
+
 def start_ingest(lines: DataFrame, state_dir: str, available_now: bool = True, processing_time: str | None = None):
     """Start the ingest stream; ``state_dir`` keeps its progress and its state."""
-    _use_state_store(lines.sparkSession)
+    spark = lines.sparkSession
+    _use_state_store(spark)
     writer = (entity_state(lines).writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", state_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _bounded_parts(spark):
+        return writer.start()
 
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = None,
