@@ -199,3 +199,17 @@ def test_counting_lines_parses_each_time_once(spark, capsys):
     plain = ev.events_from_lines(edge_frame(spark))
     assert counted.schema == plain.schema
     assert sorted(counted.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_position_and_duration_key_take_no_second_parse_or_pattern(spark, capsys):
+    close = '"eventid":"cowrie.session.closed","session":"s","src_ip":"1.2.3.4","timestamp":"2024-01-02T00:00:00Z"'
+    made_up = [("cowrie.json", '{%s}', 0), ("a/b/cowrie.json", ' {%s,"duration":null}', None),
+               ("a/cowrie.json.1", '{%s,"dur\\u0061tion":null}', None), ("a/late", '{%s,"note":"duration"}', 0)]
+    rows = [(name, i, line % close) for i, (name, line, _) in enumerate(made_up)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    closes = {r.line_no: r.duration_seconds for r in ev.close_events(ev.events_from_lines(lines)).collect()}
+    assert closes == {i: seconds for i, (_, _, seconds) in enumerate(made_up)}
+    positions = ev.with_position(lines)
+    assert [r.sensor for r in positions.orderBy("line_no").collect()] == ["", "a/b", "a", "a"]
+    positions.explain()
+    assert "regexp" not in capsys.readouterr().out

@@ -42,7 +42,7 @@ def decode_lines(lines: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
     whole = F.concat(F.lit('{"event":'), "line", F.lit(',"end":1}'))
     df = lines.select("file_name", "line_no", "line", F.from_json(whole, schema, _JSON_OPTIONS).alias("_j"))
     is_object = (F.col("_j._corrupt").isNull() & (F.col("_j.end") == 1) & F.col("_j.event").isNotNull()
-                 & F.trim("line", F.lit(" \t\r\n")).startswith("{"))
+                 & F.ltrim("line", F.lit(" \t\r\n")).startswith("{"))
     return df.select(
         "file_name", "line_no", "line",
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
@@ -68,12 +68,16 @@ def parse_events(lines: DataFrame, counted: Observation | None = None, extra=())
 
 
 def with_duration(decoded: DataFrame) -> DataFrame:
-    """Decoded lines with ``has_duration``, whether a ``duration`` key is there."""
+    """Decoded lines with ``has_duration``, whether a ``duration`` key is there.
+
+    A line is parsed for its keys only if it may hold this one, spelled out or with escapes.
+    """
+    maybe = F.contains("line", F.lit('"duration"')) | F.contains("line", F.lit("\\"))
     has_duration = F.when(
         F.col("duration").isNotNull(), F.lit(True)
     ).when(
         F.col("eventid") == CLOSED,
-        F.coalesce(F.array_contains(F.json_object_keys("line"), "duration"), F.lit(False)),
+        maybe & F.coalesce(F.array_contains(F.json_object_keys("line"), "duration"), F.lit(False)),
     ).otherwise(F.lit(False))
     return decoded.withColumn("has_duration", has_duration)
 
@@ -91,9 +95,10 @@ def is_valid(ts: Column | None = None) -> Column:
 
 def with_position(df: DataFrame) -> DataFrame:
     """Sensor directory, base name and the active-file flag of each line."""
+    base_name = F.substring_index("file_name", "/", -1)
     return df.withColumns({
-        "sensor": F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1),
-        "base_name": F.substring_index("file_name", "/", -1),
+        "sensor": F.left("file_name", F.length("file_name") - F.length(base_name) - 1),
+        "base_name": base_name,
     }).withColumn("is_active", F.col("base_name") == ACTIVE_LOG)
 
 
